@@ -32,7 +32,7 @@ def event_type_of(topic: Column) -> Column:
     return F.substring_index(topic, "/", -1)
 
 
-def decode_uplinks(uplinks: DataFrame) -> DataFrame:
+def decode_uplinks(uplinks: DataFrame, keep: tuple = ()) -> DataFrame:
     """Parse topic and payload of every uplink (one output row per input row).
 
     ``json_ok`` is true when the payload is valid UTF-8 holding one JSON
@@ -51,7 +51,7 @@ def decode_uplinks(uplinks: DataFrame) -> DataFrame:
     return (uplinks
             .withColumn("_p", parsed)
             .select(
-                "msg_id", "arrival_ts", "topic",
+                "msg_id", "arrival_ts", "topic", *keep,
                 device_of(F.col("topic")).alias("dev_eui"),
                 event_type_of(F.col("topic")).alias("event_type"),
                 ok.alias("json_ok"),
@@ -66,14 +66,15 @@ def registered_devices(devices: DataFrame) -> DataFrame:
             .select("dev_eui", "room", F.lower(F.trim("kind")).alias("kind")))
 
 
-def classify_uplinks(uplinks: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def classify_uplinks(uplinks: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE,
+                     keep: tuple = ()) -> DataFrame:
     """Every '/event/up' message with its decoded reading and a reject reason.
 
     ``reason`` is null for a usable message; otherwise 'unknown_device',
     'bad_payload' or 'bad_time'.  Metrics are routed by device kind and
     rounded to 2 places.
     """
-    decoded = decode_uplinks(uplinks.where(F.col("topic").endswith(UPLINK_SUFFIX)))
+    decoded = decode_uplinks(uplinks.where(F.col("topic").endswith(UPLINK_SUFFIX)), keep)
     devs = registered_devices(devices)
     joined = decoded.join(devs, "dev_eui", "left")
     event_ts = parse_iso_instant(F.col("time_text"))
@@ -87,7 +88,7 @@ def classify_uplinks(uplinks: DataFrame, devices: DataFrame, zone: str = LOCAL_Z
             .select("msg_id", "arrival_ts", "dev_eui", "room", "kind", "event_ts",
                     local_minute(F.col("event_ts"), zone).alias("local_minute"),
                     *[routed.get(m, F.lit(None).cast("double")).alias(m) for m in METRICS],
-                    reason.alias("reason")))
+                    reason.alias("reason"), *keep))
 
 
 def readings(uplinks: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE,

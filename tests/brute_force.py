@@ -135,3 +135,47 @@ def tick_features(reads):
             "feature_ts": fts, "hour": fts.hour, "day_of_week": fts.weekday(), "month": fts.month,
         }
     return out
+
+
+def align(reads):
+    groups = defaultdict(list)
+    for r in reads:
+        groups[(r["room"], r["local_minute"])].append(r)
+    out = {}
+    for key, rows in groups.items():
+        rows = sorted(rows, key=lambda r: (r["event_ts"], r["msg_id"]))
+        out[key] = {m: next((r[m] for r in reversed(rows) if r[m] is not None), None) for m in METRICS}
+    return out
+
+
+def hourly_filled(aligned):
+    by_hour = defaultdict(list)
+    for (room, minute), vals in aligned.items():
+        by_hour[(room, minute.replace(minute=0))].append((minute, vals))
+    out = {}
+    for key, pts in by_hour.items():
+        pts.sort(key=lambda p: p[0])
+        last = {m: None for m in METRICS}
+        series = []
+        for minute, vals in pts:
+            for m in METRICS:
+                if vals[m] is not None:
+                    last[m] = vals[m]
+            series.append((minute, dict(last)))
+        out[key] = series
+    return out
+
+
+def inherit(reads):
+    out = {}
+    by_room = defaultdict(list)
+    for r in reads:
+        by_room[r["room"]].append(r)
+    for rows in by_room.values():
+        rows.sort(key=lambda r: (r["arrival_ts"], r["msg_id"]))
+        last = None
+        for r in rows:
+            if r["kind"] == "climate":
+                last = r["local_minute"]
+            out[r["msg_id"]] = last
+    return out

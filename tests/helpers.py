@@ -37,3 +37,12 @@ def duck_rows(data_dir: str, sql: str, tables: list[str], places=6):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.execute(sql)
     return sorted((tuple(norm(v, places) for v in r) for r in rel.fetchall()), key=repr)
+
+
+def close(a, b, tol=0.0100001):
+    """Equal, or both floats within ``tol`` (decimal rounding ties may go either way)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
+    return a == b
