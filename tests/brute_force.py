@@ -179,3 +179,77 @@ def inherit(reads):
                 last = r["local_minute"]
             out[r["msg_id"]] = last
     return out
+
+
+def key(room):
+    return room.strip().upper() if room is not None else None
+
+
+def active_periods(log, clears):
+    seen, preds = set(), []
+    for p in log:
+        if p["prediction_id"] not in seen:
+            seen.add(p["prediction_id"])
+            preds.append(dict(p, created_ts=as_utc(p["created_ts"])))
+    by_room = defaultdict(list)
+    for p in preds:
+        by_room[key(p["room"])].append(p)
+    clr = defaultdict(list)
+    for c in clears:
+        if c["room"] is not None:
+            clr[key(c["room"])].append(as_utc(c["cleared_ts"]))
+    out = {}
+    for room, ps in by_room.items():
+        ps.sort(key=lambda p: (p["created_ts"], p["prediction_id"]))
+        for i, p in enumerate(ps):
+            t = p["created_ts"]
+            hour_end = t.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+            cands = []
+            later = [c for c in clr.get(room, []) if c >= t]
+            if later:
+                cands.append((min(later), 0, "clear"))
+            if i + 1 < len(ps):
+                cands.append((ps[i + 1]["created_ts"], 1, "prediction"))
+            cands.append((hour_end, 2, "hour"))
+            until, _, by = min(cands)
+            out[p["prediction_id"]] = dict(p, active_from=t, active_until=until, ended_by=by)
+    return out
+
+
+def airing_outcomes(clicks_attached, stored):
+    by_room = defaultdict(list)
+    for r in stored:
+        by_room[key(r["classroom_number"])].append(r)
+    out = {}
+    m1, m4, m5, m10 = (dt.timedelta(minutes=n) for n in (1, 4, 5, 10))
+    for click, p in clicks_attached:
+        rows = by_room.get(key(click["room"]), [])
+        c = as_utc(click["clicked_ts"]).astimezone(BERLIN).replace(tzinfo=None)
+        before_c = [r["timestamp"] for r in rows if r["timestamp"] <= c]
+        if not before_c:
+            continue
+        a = max(before_c)
+
+        def mean(sel, col):
+            vals = [r[col] for r in sel if r[col] is not None]
+            return sum(vals) / len(vals) if vals else None
+        cur_rows = [r for r in rows if a - m1 < r["timestamp"] <= c]
+        fut_rows = [r for r in rows if a + m4 < r["timestamp"] <= c + m5]
+        if not fut_rows:
+            later = sorted(r["timestamp"] for r in rows if r["timestamp"] > c + m5 and r["timestamp"] > a + m4)
+            if later and later[0] <= c + m10:
+                fut_rows = [r for r in rows if r["timestamp"] == later[0]]
+        row = {}
+        for m, col in (("co2", "co2_values"), ("temperature", "temperature"), ("humidity", "humidity")):
+            cur = mean(cur_rows, col)
+            if m == "co2" and cur is not None:
+                cur = round(cur, 2)
+            fut = mean(fut_rows, col)
+            chg = ((fut - cur) / cur * 100) if (cur is not None and fut is not None and cur != 0) else 0.0
+            row[f"current_{m}"], row[f"future_{m}"], row[f"{m}_change"] = cur, fut, chg
+            row[f"{m}_verdict"] = "improved" if chg < 0 else "worse" if chg > 0 else "unchanged"
+        if all(row[f"future_{m}"] is None for m in ("co2", "temperature", "humidity")):
+            continue
+        row["decision"] = "Fenster öffnen" if p["open_class"] == 1 else "Fenster schließen"
+        out[click["click_id"]] = row
+    return out
