@@ -39,8 +39,8 @@ def write_upsert_log(batch: DataFrame, batch_id: int, path: str) -> None:
 
 def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """Current state of an upsert log: the last update of each key."""
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc(), F.col("_seq").desc())
-    cols = [c for c in log.columns if c not in ("_batch", "_seq", "_deleted")]
+    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
+    cols = [c for c in log.columns if c not in ("_batch", "_deleted")]
     ranked = log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     if "_deleted" in log.columns:
         ranked = ranked.where(~F.col("_deleted"))
