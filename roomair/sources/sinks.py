@@ -27,14 +27,13 @@ def overwrite_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFra
 
 
 def write_upsert_log(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Append one micro-batch of keyed updates, tagged with its batch id.
+    """Write one micro-batch of keyed updates to its own ``_batch=<id>`` folder.
 
-    Replaying a batch after a restart rewrites the same ``batch_id`` partition
-    (dynamic partition overwrite), so the log never holds a batch twice.
+    Replaying a batch after a restart overwrites the same folder, so the log
+    never holds a batch twice; an empty batch still leaves a file with the
+    schema, so the log can always be read.
     """
-    (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(path))
+    batch.write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
 
 
 def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:

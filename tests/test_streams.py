@@ -91,3 +91,60 @@ def test_ingest_restart_does_not_repeat(spark, sf_small, scratch_dir):
     assert rows_of(got) == rows_of(live.ingest_uplinks(spark, sf_small))
     rejects = spark.read.parquet(os.path.join(folder, "rejects", "table"))
     assert rejects.count() == live.ingest_rejects(spark, sf_small).count()
+
+
+def test_active_prediction_stream_equals_batch(spark, data_dir):
+    from roomair.plans import advice
+    assert rows_of(streams.stream_active_prediction(spark, data_dir)) == \
+        rows_of(advice.active_prediction(spark, data_dir))
+
+
+def test_outcomes_stream_equals_batch(spark, sf_mid):
+    from roomair.plans import advice
+    assert rows_of(streams.stream_outcomes(spark, sf_mid)) == rows_of(advice.airing_outcomes(spark, sf_mid))
+
+
+def _land_tables(spark, src, scratch, tables, parts):
+    """Land the given hash parts of each table as files of a folder table."""
+    staged = os.path.join(scratch, "_staged")
+    for t in tables:
+        if not os.path.exists(os.path.join(staged, t)):
+            df = spark.read.parquet(os.path.join(src, f"{t}.parquet"))
+            (df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(3)))
+             .write.partitionBy("_part").parquet(os.path.join(staged, t)))
+        target = os.path.join(scratch, f"{t}.parquet")
+        os.makedirs(target, exist_ok=True)
+        for p in parts.get(t, []):
+            part_dir = os.path.join(staged, t, f"_part={p}")
+            if not os.path.isdir(part_dir):
+                continue
+            for f in os.listdir(part_dir):
+                if f.endswith(".parquet"):
+                    shutil.copy(os.path.join(part_dir, f), os.path.join(target, f"p{p}-{f}"))
+
+
+def test_outcome_stream_in_scrambled_landings(spark, sf_mid, scratch_dir):
+    from roomair.plans import advice
+    tables = ["advice_clicks", "prediction_log", "prediction_clears", "stored_readings"]
+    landing = os.path.join(scratch_dir, "land")
+    folder = os.path.join(scratch_dir, "outcomes")
+    steps = [{"advice_clicks": [0, 1], "stored_readings": [2]},
+             {"prediction_log": [1, 2], "prediction_clears": [0], "stored_readings": [0]},
+             {"advice_clicks": [2], "prediction_log": [0], "prediction_clears": [1, 2], "stored_readings": [1]}]
+    for step in steps:
+        _land_tables(spark, sf_mid, scratch_dir, tables, step)
+        # every table needs at least one file before its stream can start
+        for t in tables:
+            if not os.listdir(os.path.join(scratch_dir, f"{t}.parquet")):
+                spark.read.parquet(os.path.join(sf_mid, f"{t}.parquet")).limit(0) \
+                    .write.mode("overwrite").parquet(os.path.join(scratch_dir, "_empty", t))
+                for f in os.listdir(os.path.join(scratch_dir, "_empty", t)):
+                    if f.endswith(".parquet"):
+                        shutil.copy(os.path.join(scratch_dir, "_empty", t, f),
+                                    os.path.join(scratch_dir, f"{t}.parquet", f"empty-{f}"))
+        shutil.copytree(scratch_dir, landing, dirs_exist_ok=True,
+                        ignore=shutil.ignore_patterns("_staged", "_empty", "land", "outcomes", "periods"))
+        got = streams.stream_outcomes(spark, landing, folder)
+        periods = streams.stream_active_prediction(spark, landing, os.path.join(scratch_dir, "periods"))
+    assert rows_of(got) == rows_of(advice.airing_outcomes(spark, sf_mid))
+    assert rows_of(periods) == rows_of(advice.active_prediction(spark, sf_mid))
