@@ -163,3 +163,15 @@ SQL_CHECKED = {
     "truncate_duration": (truncate_duration, TRUNCATE_DURATION_SQL),
     "logged_advice_agreement": (logged_advice_agreement, LOGGED_ADVICE_AGREEMENT_SQL),
 }
+
+
+def append_airing_outcomes(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Append the airing outcomes to the outcomes table at ``path``."""
+    from roomair.sources.sinks import append
+    append(airing_outcomes(spark, data_dir), path)
+
+
+def append_feedback_records(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Append the corrected-label rows to the feedback table at ``path``."""
+    from roomair.sources.sinks import append
+    append(feedback_records(spark, data_dir), path)

@@ -18,14 +18,14 @@ TICK_COLUMNS = ("room", "tick_ts", "n_readings", "co2", "temperature", "humidity
 def sensor_readings(spark: SparkSession, data_dir: str, with_arrival: bool = False) -> DataFrame:
     """Readings of every usable uplink of ``data_dir``."""
     use_utc(spark)
-    return up.readings(read_table(spark, data_dir, "uplinks"), read_table(spark, data_dir, "devices"),
+    return up.readings(read_table(spark, data_dir, "uplinks", spread=True), read_table(spark, data_dir, "devices"),
                        with_arrival=with_arrival)
 
 
 def decode_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic and payload of every landed message, parsed with a declared schema."""
     use_utc(spark)
-    return up.decode_uplinks(read_table(spark, data_dir, "uplinks")).select(
+    return up.decode_uplinks(read_table(spark, data_dir, "uplinks", spread=True)).select(
         "msg_id", "dev_eui", "event_type", "json_ok", "dedup_id", "time_text", "co2",
         "temperature", "humidity", "tvoc", "ambient_temp")
 
@@ -38,13 +38,13 @@ def ingest_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """'/event/up' messages that gave no reading, with the reason."""
     use_utc(spark)
-    return up.rejects(read_table(spark, data_dir, "uplinks"), read_table(spark, data_dir, "devices"))
+    return up.rejects(read_table(spark, data_dir, "uplinks", spread=True), read_table(spark, data_dir, "devices"))
 
 
 def local_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device time text -> Berlin wall-clock minute for every message with a time string."""
     use_utc(spark)
-    decoded = up.decode_uplinks(read_table(spark, data_dir, "uplinks"))
+    decoded = up.decode_uplinks(read_table(spark, data_dir, "uplinks", spread=True))
     from roomair.functions.time import local_minute as to_local, parse_iso_instant
     return (decoded.where(F.col("json_ok") & F.col("time_text").isNotNull())
             .select("msg_id", "time_text", to_local(parse_iso_instant(F.col("time_text"))).alias("local_minute")))

@@ -56,14 +56,14 @@ def inherit_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sending device: messages, distinct payloads, readings, last reading, registration."""
     use_utc(spark)
-    return uplink_stats.device_activity(read_table(spark, data_dir, "uplinks"),
+    return uplink_stats.device_activity(read_table(spark, data_dir, "uplinks", spread=True),
                                         read_table(spark, data_dir, "devices"))
 
 
 def dedup_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated deliveries of one message collapse to its first landing."""
     use_utc(spark)
-    return uplink_stats.dedup_deliveries(read_table(spark, data_dir, "uplinks"))
+    return uplink_stats.dedup_deliveries(read_table(spark, data_dir, "uplinks", spread=True))
 
 
 DEDUP_UPLINKS_SQL = """

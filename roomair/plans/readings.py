@@ -200,3 +200,9 @@ SQL_CHECKED = {
     "mean_since": (mean_since, MEAN_SINCE_SQL),
     "mean_after_horizon": (mean_after_horizon, MEAN_AFTER_HORIZON_SQL),
 }
+
+
+def write_dedup_stored_readings(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Overwrite the deduplicated readings table at ``path`` and return it read back."""
+    from roomair.sources.sinks import overwrite_and_read
+    return overwrite_and_read(spark, dedup_stored_readings(spark, data_dir), path)

@@ -148,3 +148,26 @@ def test_outcome_stream_in_scrambled_landings(spark, sf_mid, scratch_dir):
         periods = streams.stream_active_prediction(spark, landing, os.path.join(scratch_dir, "periods"))
     assert rows_of(got) == rows_of(advice.airing_outcomes(spark, sf_mid))
     assert rows_of(periods) == rows_of(advice.active_prediction(spark, sf_mid))
+
+
+def test_live_recommendation_stream_equals_batch(spark, sf_mid, scratch_dir):
+    from roomair.plans import models
+    models.window_classifier(spark, sf_mid)
+    models.duration_regressor(spark, sf_mid)
+    folder = models.model_folder(spark, sf_mid)
+    got = streams.live_recommendation_stream(spark, sf_mid, f"{folder}/Logistic_Regression",
+                                             f"{folder}/Random_Forest", os.path.join(scratch_dir, "p"))
+    assert rows_of(got) == rows_of(models.live_recommendations(spark, sf_mid))
+
+
+def test_sinks_write_and_read_back(spark, sf_mid, scratch_dir):
+    from roomair.plans import advice, readings
+    table = readings.write_dedup_stored_readings(spark, sf_mid, os.path.join(scratch_dir, "dedup"))
+    assert rows_of(table) == rows_of(readings.dedup_stored_readings(spark, sf_mid))
+    out = os.path.join(scratch_dir, "outcomes")
+    advice.append_airing_outcomes(spark, sf_mid, out)
+    advice.append_airing_outcomes(spark, sf_mid, out)
+    assert spark.read.parquet(out).count() == 2 * advice.airing_outcomes(spark, sf_mid).count()
+    fb = os.path.join(scratch_dir, "feedback")
+    advice.append_feedback_records(spark, sf_mid, fb)
+    assert rows_of(spark.read.parquet(fb)) == rows_of(advice.feedback_records(spark, sf_mid))
