@@ -32,27 +32,39 @@ def align_feeds(readings: DataFrame) -> DataFrame:
             .agg(*[latest_non_null(m).alias(m) for m in METRICS]))
 
 
-def latest_per_hour(readings: DataFrame) -> DataFrame:
-    """Per room and UTC hour: latest value of each metric and latest climate time."""
+def latest_per_hour(readings: DataFrame, with_minute: bool = False) -> DataFrame:
+    """Per room and UTC hour: latest value of each metric and latest climate time
+    (and, if asked, the latest climate reading's local minute)."""
+    extra = [F.max_by(F.col("local_minute"), F.when(F.col("kind") == "climate", recency("event_ts", "msg_id")))
+             .alias("latest_minute")] if with_minute else []
     return (readings.withColumn("hour_ts", utc_hour(F.col("event_ts")))
             .groupBy("room", "hour_ts")
             .agg(*[latest_non_null(m).alias(m) for m in METRICS],
-                 F.max(F.when(F.col("kind") == "climate", F.col("event_ts"))).alias("latest_event_ts")))
+                 F.max(F.when(F.col("kind") == "climate", F.col("event_ts"))).alias("latest_event_ts"),
+                 *extra))
 
 
-def dashboard(readings: DataFrame, rooms: DataFrame, as_of: Column,
+def dashboard(readings: DataFrame, rooms: DataFrame, as_of: Column | None = None,
               bands: StatusBands = StatusBands()) -> DataFrame:
     """Per room: latest values since ``as_of``'s clock hour, bands and alert count.
 
     ``rooms`` lists the rooms to show; a room without readings shows nulls,
-    which are banded red and raise no alert.
+    which are banded red and raise no alert.  Without ``as_of`` the newest
+    reading is the reference: every reading is at or before it, so the answer
+    is the per-(room, hour) latest values of the newest hour, found from that
+    small aggregate in one pass over the readings.
     """
-    window = readings.where((F.col("event_ts") >= utc_hour(as_of)) & (F.col("event_ts") <= as_of))
-    latest = (window.groupBy("room")
-              .agg(*[latest_non_null(m).alias(m) for m in METRICS],
-                   F.max_by(F.col("local_minute"),
-                            F.when(F.col("kind") == "climate", recency("event_ts", "msg_id")))
-                   .alias("latest_minute")))
+    if as_of is None:
+        per_hour = latest_per_hour(readings, with_minute=True)
+        newest = per_hour.agg(F.max("hour_ts")).scalar()
+        latest = per_hour.where(F.col("hour_ts") == newest).drop("hour_ts", "latest_event_ts")
+    else:
+        window = readings.where((F.col("event_ts") >= utc_hour(as_of)) & (F.col("event_ts") <= as_of))
+        latest = (window.groupBy("room")
+                  .agg(*[latest_non_null(m).alias(m) for m in METRICS],
+                       F.max_by(F.col("local_minute"),
+                                F.when(F.col("kind") == "climate", recency("event_ts", "msg_id")))
+                       .alias("latest_minute")))
     out = rooms.join(latest, "room", "left")
     metrics = {m: F.col(m) for m in METRICS}
     return out.select(

@@ -3,7 +3,7 @@ chart series, inherited clocks and delivery statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomair.operators import monitoring as mon
@@ -18,10 +18,7 @@ def dashboard_status(spark: SparkSession, data_dir: str, as_of: str | None = Non
     """Per room: latest values since the clock hour of ``as_of`` (default: the
     newest reading), their colour bands and the number of raised alerts."""
     reads = sensor_readings(spark, data_dir)
-    if as_of is None:
-        as_of_col: Column = reads.agg(F.max("event_ts")).scalar()
-    else:
-        as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = None if as_of is None else F.lit(as_of).cast("timestamp")
     rooms = (read_table(spark, data_dir, "devices").where(F.col("room").isNotNull())
              .select("room").distinct())
     return mon.dashboard(reads, rooms, as_of_col)

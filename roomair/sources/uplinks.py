@@ -38,26 +38,30 @@ def decode_uplinks(uplinks: DataFrame, keep: tuple = ()) -> DataFrame:
     ``json_ok`` is true when the payload is valid UTF-8 holding one JSON
     object.  Metric values are read whatever the device kind; null, NaN or
     non-numeric values become null.
+
+    The payload text and its parse are produced by a one-element ``inline``:
+    predicates pushed down later cannot be rewritten into copies of the
+    parser, so each payload is parsed exactly once.
     """
     text = F.col("payload").cast("string")
     parsed = F.from_json(text, PAYLOAD, {"mode": "PERMISSIVE",
                                          "columnNameOfCorruptRecord": "_corrupt_record",
                                          "allowNonNumericNumbers": "true"})
-    trimmed = F.trim(text)
-    json_ok = (F.is_valid_utf8(text)
+    staged = uplinks.select("*", F.inline(F.array(F.struct(text.alias("_text"), parsed.alias("_p")))))
+    p = F.col("_p")
+    trimmed = F.trim(F.col("_text"))
+    json_ok = (F.is_valid_utf8(F.col("_text"))
                & trimmed.startswith("{") & trimmed.endswith("}")
-               & parsed.isNotNull() & parsed["_corrupt_record"].isNull())
+               & p.isNotNull() & p["_corrupt_record"].isNull())
     ok = F.coalesce(json_ok, F.lit(False))
-    return (uplinks
-            .withColumn("_p", parsed)
-            .select(
-                "msg_id", "arrival_ts", "topic", *keep,
-                device_of(F.col("topic")).alias("dev_eui"),
-                event_type_of(F.col("topic")).alias("event_type"),
-                ok.alias("json_ok"),
-                F.when(ok, F.col("_p.deduplicationId")).alias("dedup_id"),
-                F.when(ok, F.col("_p.time")).alias("time_text"),
-                *[F.when(ok, number_or_null(F.col("_p.object").getItem(m))).alias(m) for m in METRICS]))
+    return staged.select(
+        "msg_id", "arrival_ts", "topic", *keep,
+        device_of(F.col("topic")).alias("dev_eui"),
+        event_type_of(F.col("topic")).alias("event_type"),
+        ok.alias("json_ok"),
+        F.when(ok, p["deduplicationId"]).alias("dedup_id"),
+        F.when(ok, p["time"]).alias("time_text"),
+        *[F.when(ok, number_or_null(p["object"].getItem(m))).alias(m) for m in METRICS])
 
 
 def registered_devices(devices: DataFrame) -> DataFrame:
