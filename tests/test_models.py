@@ -136,3 +136,18 @@ def test_live_recommendations_against_rules(spark, sf_mid):
     mse = sum((ruled[k]["duration_min"] - scored[k]["duration_min"]) ** 2 for k in ruled) / len(truth)
     assert mse < sum((t - mean) ** 2 for t in truth) / len(truth)
     assert len({r["prediction_id"] for r in scored.values()}) == len(scored)
+
+
+def test_copy_numbering_with_a_large_group_of_copies(spark):
+    rows = [(1, "same")] * 5000 + [(i, "x") for i in range(200)] + [(None, None)] * 3
+    df = spark.createDataFrame(rows, "a int, b string")
+    numbered = splits.with_copy_index(df.repartition(11))
+    got = collections.Counter((r["a"], r["b"], r["_copy"]) for r in numbered.collect())
+    assert all(v == 1 for v in got.values())
+    assert {c for (a, b, c) in got if (a, b) == (1, "same")} == set(range(1, 5001))
+    assert {c for (a, b, c) in got if (a, b) == (None, None)} == {1, 2, 3}
+    again = splits.random_split(df.repartition(3), 0.3, 7)
+    once = splits.random_split(df, 0.3, 7)
+    assert rows_of(again) == rows_of(once)
+    share = once.where("a = 1 AND b = 'same' AND is_test").count() / 5000
+    assert abs(share - 0.3) < 0.03
