@@ -65,23 +65,40 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def _order_key(order: list[tuple]) -> Column:
+    """A struct that compares like the (ascending) order: per column a null flag
+    placed first or last, then the value."""
+    parts = []
+    for i, (name, asc, nulls_last) in enumerate(order):
+        if not asc:
+            raise ValueError("fill orders must be ascending; use backward_fill to reverse")
+        flag = F.col(name).isNull() if nulls_last else F.col(name).isNotNull()
+        parts += [flag.cast("int").alias(f"f{i}"), F.col(name).alias(f"v{i}")]
+    return F.struct(*parts)
+
+
 def _carry_fill(df: DataFrame, cols: Sequence[str], partition_by: Sequence[str],
-                order: list[tuple], segment: Column) -> DataFrame:
-    """Forward fill of ``cols`` along ``order`` (which must start with the segment's time)."""
-    seg_order = order[0]
+                order: list[tuple], segment: Column, forward: bool = True) -> DataFrame:
+    """Fill of ``cols`` along ``order`` (forward) or against it (backward).
+
+    ``order`` is ascending and starts with the column the segment is derived
+    from.  Only the window shuffles the rows; the per-segment table comes from
+    a partial aggregate of the input (``max_by`` / ``min_by`` over the order).
+    """
     part = list(partition_by)
+    walk = order if forward else _reverse(order)
     keyed = df.withColumn("_seg", segment)
-    w_local = (Window.partitionBy(*part, "_seg").orderBy(*[_sort_col(*o) for o in order])
+    w_local = (Window.partitionBy(*part, "_seg").orderBy(*[_sort_col(*o) for o in walk])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_rank = Window.partitionBy(*part, "_seg").orderBy(*[_sort_col(*o) for o in order])
-    local = keyed.select("*", F.row_number().over(w_rank).alias("_rn"),
-                         *[F.last(c, ignorenulls=True).over(w_local).alias(f"_ff_{c}") for c in cols])
+    local = keyed.select("*", *[F.last(c, ignorenulls=True).over(w_local).alias(f"_ff_{c}") for c in cols])
     # one row per (partition, segment): the segment's last known value per column
-    summary = local.groupBy(*part, "_seg").agg(
-        *[F.max_by(F.col(f"_ff_{c}"), F.when(F.col(f"_ff_{c}").isNotNull(), F.col("_rn")))
-          .alias(f"_seg_{c}") for c in cols])
-    seg_sort = _sort_col("_seg", seg_order[1], seg_order[2])
-    w_seg = (Window.partitionBy(*part).orderBy(seg_sort)
+    # in the walking direction
+    pick = F.max_by if forward else F.min_by
+    key = _order_key(order)
+    summary = keyed.groupBy(*part, "_seg").agg(
+        *[pick(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_seg_{c}") for c in cols])
+    seg_name, seg_asc, seg_nl = walk[0]
+    w_seg = (Window.partitionBy(*part).orderBy(_sort_col("_seg", seg_asc, seg_nl))
              .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(*part, "_seg",
                            *[F.last(f"_seg_{c}", ignorenulls=True).over(w_seg).alias(f"_carry_{c}")
@@ -96,12 +113,12 @@ def forward_fill(df: DataFrame, cols: Sequence[str], partition_by: Sequence[str]
     """Each null takes the nearest earlier non-null value of its column in the
     same partition (no gap limit); leading nulls stay null.
 
-    ``order``'s first entry must be the time column; ``segment`` defaults to
-    its hour.
+    ``order`` (ascending) must start with the time column; ``segment``
+    defaults to its hour.
     """
     order = _normalize(order)
     seg = segment if segment is not None else hour_segment(order[0][0])
-    return _carry_fill(df, cols, partition_by, order, seg)
+    return _carry_fill(df, cols, partition_by, order, seg, forward=True)
 
 
 def backward_fill(df: DataFrame, cols: Sequence[str], partition_by: Sequence[str],
@@ -109,7 +126,7 @@ def backward_fill(df: DataFrame, cols: Sequence[str], partition_by: Sequence[str
     """Each null takes the nearest later non-null value; trailing nulls stay null."""
     order = _normalize(order)
     seg = segment if segment is not None else hour_segment(order[0][0])
-    return _carry_fill(df, cols, partition_by, _reverse(order), seg)
+    return _carry_fill(df, cols, partition_by, order, seg, forward=False)
 
 
 def rolling_mean_fill(df: DataFrame, cols: Sequence[str], partition_by: Sequence[str],
