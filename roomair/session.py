@@ -23,17 +23,23 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The folder must be visible to every executor (HDFS, S3, a shared mount);
-    nothing here falls back to a machine-local temporary folder.
+    On a cluster the folder must be set and visible to every executor (HDFS,
+    S3, a shared mount).  Only a local-mode session, where the one machine's
+    disk is all the storage there is, gets a fresh folder when none is set.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roomair-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example with SparkContext.setCheckpointDir) before running "
             "jobs that persist state")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
