@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomair.config import METRICS, StatusBands
+from roomair.config import METRICS, ChartGuides, StatusBands
 from roomair.functions import rules
 from roomair.functions.numeric import round2
 from roomair.functions.time import utc_hour
@@ -95,6 +95,18 @@ def chart_series(aligned: DataFrame) -> DataFrame:
                     *[F.col(f"p.{m}").alias(m) for m in METRICS]))
 
 
+def with_guides(series: DataFrame, guides: ChartGuides = ChartGuides()) -> DataFrame:
+    """Add the charts' constant guide lines: per metric a low and a high list as
+    long as the minute axis."""
+    n = F.size("minutes")
+    extra = []
+    for m in METRICS:
+        g = getattr(guides, m)
+        extra += [F.array_repeat(F.lit(g.low), n).alias(f"{m}_guide_low"),
+                  F.array_repeat(F.lit(g.high), n).alias(f"{m}_guide_high")]
+    return series.select("*", *extra)
+
+
 def series_summary(aligned: DataFrame) -> DataFrame:
     """Mean, min and max of each filled series per room, local hour and metric."""
     filled = hourly_filled(aligned)

@@ -55,3 +55,24 @@ def test_comfort_rule_cases(spark):
     df = spark.createDataFrame([(1000.0, 21.0), (1450.0, 20.0), (900.0, 21.5), (1900.0, 25.0)], "co2 double, t double")
     got = [round(r[0], 6) for r in df.select(rules.airing_minutes(F.col("co2"), F.col("t"))).collect()]
     assert got == [0.0, 10.0, -0.55, 22.95]
+
+
+def test_csv_readers_round_trip(spark, sf_small, scratch_dir):
+    import os
+    from roomair.sources import exports
+    from roomair.sources.tables import read_table
+    co2, temp = read_table(spark, sf_small, "co2_export"), read_table(spark, sf_small, "temp_export")
+    weather = read_table(spark, sf_small, "weather")
+    co2.write.option("header", True).csv(os.path.join(scratch_dir, "co2"))
+    temp.write.option("header", True).csv(os.path.join(scratch_dir, "temp"))
+    weather.write.option("header", True).option("sep", ";").csv(os.path.join(scratch_dir, "weather"))
+    co2_csv, temp_csv = exports.read_exports_csv(spark, os.path.join(scratch_dir, "co2"),
+                                                 os.path.join(scratch_dir, "temp"))
+    # CSV writes empty strings as empty fields, which read back as null
+    def blank(df):
+        from pyspark.sql import functions as F
+        return df.withColumn("time", F.when(F.col("time") != "", F.col("time")))
+    assert rows_of(co2_csv) == rows_of(blank(co2))
+    assert rows_of(temp_csv) == rows_of(blank(temp))
+    w = exports.read_weather_csv(spark, os.path.join(scratch_dir, "weather"))
+    assert rows_of(exports.weather_hours(w)) == rows_of(exports.weather_hours(weather))

@@ -151,3 +151,11 @@ def test_copy_numbering_with_a_large_group_of_copies(spark):
     assert rows_of(again) == rows_of(once)
     share = once.where("a = 1 AND b = 'same' AND is_test").count() / 5000
     assert abs(share - 0.3) < 0.03
+
+
+def test_duration_model_reload(spark, sf_mid):
+    from pyspark.ml import PipelineModel
+    model, test = models.duration_regressor(spark, sf_mid)
+    reloaded = PipelineModel.load(models.model_folder(spark, sf_mid) + "/Random_Forest")
+    a = rows_of(model.transform(test).select("room", "timestamp", "prediction"))
+    assert a == rows_of(reloaded.transform(test).select("room", "timestamp", "prediction"))

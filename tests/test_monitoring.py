@@ -106,3 +106,11 @@ def test_device_activity(spark, data_dir, reads):
         assert g["readings"] == len(rs)
         assert norm(g["last_event_ts"]) == (norm(max(r["event_ts"] for r in rs)) if rs else None)
         assert g["registered"] == (dev in registered)
+
+
+def test_chart_guides(spark, sf_small):
+    from roomair.operators.monitoring import with_guides
+    out = with_guides(monitoring.chart_series(spark, sf_small)).first()
+    n = len(out["minutes"])
+    assert out["co2_guide_low"] == [500.0] * n and out["co2_guide_high"] == [1000.0] * n
+    assert out["ambient_temp_guide_low"] == [15.0] * n and out["ambient_temp_guide_high"] == [25.0] * n

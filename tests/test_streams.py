@@ -171,3 +171,15 @@ def test_sinks_write_and_read_back(spark, sf_mid, scratch_dir):
     fb = os.path.join(scratch_dir, "feedback")
     advice.append_feedback_records(spark, sf_mid, fb)
     assert rows_of(spark.read.parquet(fb)) == rows_of(advice.feedback_records(spark, sf_mid))
+
+
+def test_stored_readings_stream_restart(spark, sf_small, scratch_dir):
+    landing = _landing(spark, sf_small, scratch_dir, [3])
+    folder = os.path.join(scratch_dir, "stored")
+    streams.store_climate_stream(spark, landing, folder)
+    _landing(spark, sf_small, scratch_dir, [0, 1, 2])
+    streams.store_climate_stream(spark, landing, folder)
+    streams.store_climate_stream(spark, landing, folder)
+    got = spark.read.parquet(os.path.join(folder, "table"))
+    assert "date" in got.columns
+    assert rows_of(got.drop("date")) == rows_of(live.store_climate_readings(spark, sf_small))
