@@ -5,13 +5,16 @@ Both results look ahead in event time (an advice ends at the room's next
 advice or clear, an outcome waits for readings up to ten minutes after the
 click), and their inputs may arrive in any order.  Each micro-batch therefore
 
-1. lands its rows in an event table (its own batch partition, rewritten on a
-   replay, so nothing lands twice),
+1. lands its rows in an event table (its own batch folder, rewritten on a
+   replay, so nothing lands twice), partitioned by source and day,
 2. works out which keys the new rows can change — the (room, UTC hour)
    buckets for advice, and for outcomes the clicks of those buckets plus the
    clicks up to ten minutes before a new reading of their room —
-3. recomputes exactly those keys from the event table with the batch
-   operators, and
+3. recomputes exactly those keys with the batch operators, reading only the
+   days they can use (the buckets' days for advice; for outcomes the click's
+   day through the end of its wait and the day of its anchor, the room's latest
+   earlier reading, found in a small per-(room, day) table of reading times),
+   and
 4. upserts the results by key, with tombstones for keys that no longer have a
    row.
 
@@ -20,7 +23,9 @@ The final state is therefore the batch result over everything that landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,19 +57,56 @@ def merged(streams: dict) -> DataFrame:
     return out
 
 
-def land(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Write the micro-batch to the event table: one folder per batch (rewritten
-    on a replay), partitioned by source."""
-    batch.write.mode("overwrite").partitionBy("source").parquet(f"{folder}/events/_batch={int(batch_id)}")
+DAY_OF = {"click": "clicked_ts", "prediction": "created_ts", "clear": "cleared_ts", "reading": "timestamp"}
+
 
+def _event_day(columns):
+    """The partition day of an event: the UTC date of its instant, or the local
+    date of a stored reading."""
+    day = None
+    for source, col in DAY_OF.items():
+        if col in columns:
+            cond = F.col("source") == source
+            day = F.when(cond, F.to_date(col)) if day is None else day.when(cond, F.to_date(col))
+    return day if day is not None else F.lit(None).cast("date")
 
-def landed(spark: SparkSession, folder: str, source: str, schema) -> DataFrame:
-    """All rows of one source landed so far, in that source's schema."""
+
+def land(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Write the micro-batch to the event table: one folder per batch (rewritten
+    on a replay), partitioned by source and day so later reads prune to the
+    days they need.  Stored readings also add their latest time per room and
+    day to a small table used to find anchors on earlier days."""
+    path = f"{folder}/events/_batch={int(batch_id)}"
+    batch.withColumn("day", _event_day(batch.columns)).write.mode("overwrite").partitionBy("source", "day").parquet(path)
+    if "classroom_number" in batch.columns:
+        (_of(batch, "reading")
+         .groupBy(F.upper(F.trim("classroom_number")).alias("room_key"), F.to_date("timestamp").alias("day"))
+         .agg(F.max("timestamp").alias("max_ts"))
+         .write.mode("overwrite").parquet(f"{folder}/reading_days/_batch={int(batch_id)}"))
+
+
+def landed(spark: SparkSession, folder: str, source: str, schema, days=None, from_day=None) -> DataFrame:
+    """Rows of one source landed so far, in that source's schema, optionally only
+    those of the given days or from a day on (partition pruning)."""
     cols = [f.name for f in SOURCES[source].fields]
-    full = schema if "_batch" in schema.fieldNames() else \
-        T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
-    return (spark.read.schema(full).parquet(f"{folder}/events")
-            .where(F.col("source") == source).select(*cols))
+    fields = [f for f in schema.fields if f.name not in ("_batch", "day")]
+    full = T.StructType(fields + [T.StructField("_batch", T.LongType()), T.StructField("day", T.DateType())])
+    df = spark.read.schema(full).parquet(f"{folder}/events").where(F.col("source") == source)
+    if days is not None and from_day is not None:
+        df = df.where(F.col("day").isin(list(days)) | (F.col("day") >= F.lit(from_day)))
+    elif days is not None:
+        df = df.where(F.col("day").isin(list(days)))
+    elif from_day is not None:
+        df = df.where(F.col("day") >= F.lit(from_day))
+    return df.select(*cols)
+
+
+def _days(df: DataFrame, *cols) -> list:
+    """The distinct dates in ``cols`` (a short list: the days one batch touches)."""
+    out = set()
+    for c in cols:
+        out |= {r[0] for r in df.select(F.to_date(c)).distinct().collect() if r[0] is not None}
+    return sorted(out)
 
 
 def _of(batch: DataFrame, source: str) -> DataFrame:
@@ -93,8 +135,10 @@ def periods_for(spark: SparkSession, folder: str, buckets: DataFrame, schema) ->
         return base.unionByName(edge)
 
     b = buckets.select("room_key", F.col("bucket").alias("_b"))
-    log = keyed(landed(spark, folder, "prediction", schema), "created_ts").join(b, ["room_key", "_b"], "left_semi")
-    clr = keyed(landed(spark, folder, "clear", schema).where(F.col("room").isNotNull()), "cleared_ts") \
+    days = _days(buckets.select("bucket", (F.col("bucket") + log_ops.one_hour()).alias("_end")), "bucket", "_end")
+    log = keyed(landed(spark, folder, "prediction", schema, days), "created_ts") \
+        .join(b, ["room_key", "_b"], "left_semi")
+    clr = keyed(landed(spark, folder, "clear", schema, days).where(F.col("room").isNotNull()), "cleared_ts") \
         .join(b, ["room_key", "_b"], "left_semi")
     cols_log = [f.name for f in schemas.PREDICTION_LOG.fields]
     cols_clr = [f.name for f in schemas.PREDICTION_CLEARS.fields]
@@ -124,35 +168,75 @@ OUTCOME_COLUMNS = ("click_id", "room", "clicked_ts", "decision", "current_co2",
                    "temperature_verdict", "humidity_verdict")
 
 
+def _reading_days(spark: SparkSession, folder: str) -> DataFrame:
+    schema = T.StructType([T.StructField("room_key", T.StringType()), T.StructField("day", T.DateType()),
+                           T.StructField("max_ts", T.TimestampNTZType()), T.StructField("_batch", T.LongType())])
+    return (spark.read.schema(schema).parquet(f"{folder}/reading_days")
+            .groupBy("room_key", "day").agg(F.max("max_ts").alias("max_ts")))
+
+
+def _reading_days_needed(spark: SparkSession, folder: str, todo: DataFrame, wait_minutes: int) -> DataFrame:
+    """(room_key, day) of every stored reading an outcome of ``todo`` can use:
+    the click's day through the end of its wait, and the anchor's day (the
+    latest earlier day with readings) with the minute before it."""
+    wait = F.expr(f"INTERVAL {wait_minutes} MINUTES")
+    # clicks sort before their own day's mark, so the mark seen last is from an earlier day
+    clicks = todo.select("room_key", F.to_date("c").alias("day"), F.lit(0).alias("_type"),
+                         F.to_date(F.col("c") + wait).alias("_last_day"))
+    marks = _reading_days(spark, folder).select("room_key", "day", F.lit(1).alias("_type"), "max_ts")
+    both = clicks.unionByName(marks, allowMissingColumns=True)
+    w = (Window.partitionBy("room_key").orderBy("day", "_type")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    prev = F.last(F.when((F.col("_type") == 1), F.col("max_ts")), ignorenulls=True).over(w)
+    found = both.select("*", prev.alias("_prev_ts")).where(F.col("_type") == 0)
+    one_minute = F.expr("INTERVAL 1 MINUTE")
+    days = F.array_distinct(F.concat(
+        F.sequence(F.col("day"), F.col("_last_day")),
+        F.when(F.col("_prev_ts").isNotNull(),
+               F.array(F.to_date("_prev_ts"), F.to_date(F.col("_prev_ts") - one_minute)))
+        .otherwise(F.array().cast("array<date>"))))
+    return found.select("room_key", F.explode(days).alias("day")).distinct()
+
+
 def outcomes_batch(folder: str, wait_minutes: int = 10):
     """foreachBatch body maintaining the airing outcomes upsert log."""
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         land(batch, batch_id, folder)
-        clicks = (landed(spark, folder, "click", batch.schema).where(F.col("room").isNotNull())
+        wait = F.expr(f"INTERVAL {wait_minutes} MINUTES")
+        touched = touched_buckets(batch)
+        first_new = (_of(batch, "reading")
+                     .groupBy(F.upper(F.trim("classroom_number")).alias("room_key"))
+                     .agg(F.min("timestamp").alias("_t")))
+        # clicks a new reading can change lie at most a wait before it; their UTC
+        # day is at most one day before the reading's local day
+        earliest = first_new.agg(F.min("_t")).first()[0]
+        from_day = None if earliest is None else (earliest - dt.timedelta(days=1)).date()
+        click_days = _days(_of(batch, "click"), "clicked_ts") + _days(touched, "bucket")
+        clicks = (landed(spark, folder, "click", batch.schema, click_days, from_day)
+                  .where(F.col("room").isNotNull())
                   .select("click_id", log_ops.room_key().alias("room_key"), "clicked_ts")
                   .withColumn("bucket", utc_hour(F.col("clicked_ts")))
                   .withColumn("c", wall_clock(F.col("clicked_ts"))))
         new_clicks = _of(batch, "click").select("click_id")
-        by_advice = clicks.join(touched_buckets(batch), ["room_key", "bucket"], "left_semi").select("click_id")
-        first_new = (_of(batch, "reading")
-                     .groupBy(F.upper(F.trim("classroom_number")).alias("room_key"))
-                     .agg(F.min("timestamp").alias("_t")))
+        by_advice = clicks.join(touched, ["room_key", "bucket"], "left_semi").select("click_id")
         by_reading = (clicks.join(first_new, "room_key")
-                      .where(F.col("c") >= F.col("_t") - F.expr(f"INTERVAL {wait_minutes} MINUTES"))
+                      .where(F.col("c") >= F.col("_t") - wait)
                       .select("click_id"))
         affected = new_clicks.unionByName(by_advice).unionByName(by_reading).distinct()
-        todo = clicks.join(affected, "click_id", "left_semi")
-        rooms = todo.select("room_key").distinct()
+        todo = clicks.join(affected, "click_id", "left_semi").checkpoint(eager=True)
         periods = periods_for(spark, folder, todo.select("room_key", "bucket").distinct(), batch.schema)
         attached = (log_ops.attach_active(todo.select("click_id", "room_key", "clicked_ts"), periods,
                                           "click_id", "clicked_ts")
                     .where(F.col("advice").isNotNull())
                     .select("click_id", F.col("room_key").alias("room"), "room_key", "clicked_ts",
                             F.col("advice.open_class").alias("open_class")))
-        readings = (landed(spark, folder, "reading", batch.schema)
-                    .join(rooms.withColumnRenamed("room_key", "_rk"),
-                          F.upper(F.trim("classroom_number")) == F.col("_rk"), "left_semi"))
+        needed = _reading_days_needed(spark, folder, todo, wait_minutes)
+        readings = (landed(spark, folder, "reading", batch.schema, _days(needed, "day"))
+                    .withColumn("room_key", F.upper(F.trim("classroom_number")))
+                    .withColumn("day", F.to_date("timestamp"))
+                    .join(needed, ["room_key", "day"], "left_semi")
+                    .drop("room_key", "day"))
         rows = out_ops.airing_outcomes(attached, readings).select(*OUTCOME_COLUMNS) \
             .withColumn("_deleted", F.lit(False))
         gone = (affected.join(rows.select("click_id"), "click_id", "left_anti")

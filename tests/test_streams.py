@@ -183,3 +183,35 @@ def test_stored_readings_stream_restart(spark, sf_small, scratch_dir):
     got = spark.read.parquet(os.path.join(folder, "table"))
     assert "date" in got.columns
     assert rows_of(got.drop("date")) == rows_of(live.store_climate_readings(spark, sf_small))
+
+
+def test_outcome_stream_anchor_on_the_previous_day(spark, scratch_dir):
+    """A click just after local midnight whose latest earlier reading is from the
+    day before, landing in a later batch than the after-window reading."""
+    import datetime as dt
+
+    from roomair.plans import advice
+    from roomair.sources import schemas
+    utc = dt.timezone.utc
+    land_dir = os.path.join(scratch_dir, "land")
+
+    def write(name, rows, part):
+        schema = schemas.TABLES[name]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append") \
+            .parquet(os.path.join(land_dir, f"{name}.parquet"))
+
+    write("prediction_log", [("p1", "R1", dt.datetime(2024, 1, 1, 23, 0, tzinfo=utc), 1, 4.0, "v1",
+                              1200.0, 22.0, 40.0, 100.0, 5.0)], 0)
+    write("prediction_clears", [], 0)
+    write("advice_clicks", [(1, " r1", dt.datetime(2024, 1, 1, 23, 5, 30, tzinfo=utc))], 0)
+    write("stored_readings", [(2, dt.datetime(2024, 1, 2, 0, 10), 900.0, 21.0, 45.0, "R1")], 0)
+    folder = os.path.join(scratch_dir, "outcomes")
+    streams.stream_outcomes(spark, land_dir, folder)
+    write("stored_readings", [(1, dt.datetime(2024, 1, 1, 23, 58), 1200.0, 22.0, 40.0, "R1")], 1)
+    batch = advice.airing_outcomes(spark, land_dir).collect()
+    got = streams.stream_outcomes(spark, land_dir, folder).collect()
+    assert len(batch) == 1, batch
+    assert len(got) == 1, got
+    assert sorted(map(repr, got)) == sorted(map(repr, batch))
+    r = got[0]
+    assert (r["current_co2"], r["future_co2"], round(r["co2_change"], 6)) == (1200.0, 900.0, -25.0)
