@@ -50,7 +50,7 @@ def dashboard(readings: DataFrame, rooms: DataFrame, as_of: Column | None = None
 
     ``rooms`` lists the rooms to show; a room without readings shows nulls,
     which are banded red and raise no alert.  Without ``as_of`` the newest
-    reading is the reference: every reading is at or before it, so the answer
+    reading sets the time: every reading is at or before it, so the answer
     is the per-(room, hour) latest values of the newest hour, found from that
     small aggregate in one pass over the readings.
     """

@@ -67,3 +67,42 @@ def test_worked_tick_case(spark):
     assert got["10:10"] == 600.0
     assert all(got[t] == 900.0 for t in ("10:20", "10:30", "10:40", "10:50", "11:00"))
     assert all(got[t] == 800.0 for t in ("11:10", "11:20", "11:30", "11:40", "11:50", "12:00"))
+
+
+def test_decode_odd_payloads(spark):
+    from roomair.sources.uplinks import decode_uplinks
+    # made-up payloads for the test: valid, NaN literal, truncated, not UTF-8, empty, array
+    payloads = [
+        b'{"deduplicationId":"a1","time":"2024-01-15T08:03:27.12+00:00","object":{"co2":1180,"temperature":22.456}}',
+        b'{"time":"2024-01-15T08:03:27Z","object":{"tvoc":NaN,"humidity":"high","ambient_temp":null}}',
+        b'{"time":"2024-01-15T08:03:27Z","object":{"co2":11',
+        b'\xff\xfe{"time":"x"}',
+        b'',
+        b'[{"time":"2024-01-15T08:03:27Z"}]',
+    ]
+    rows = [(i, None, f"application/a/device/d{i}/event/up", p) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "msg_id long, arrival_ts timestamp, topic string, payload binary")
+    got = {r["msg_id"]: r for r in decode_uplinks(df).collect()}
+    assert [got[i]["json_ok"] for i in range(6)] == [True, True, False, False, False, False]
+    assert (got[0]["co2"], got[0]["temperature"], got[0]["dedup_id"]) == (1180.0, 22.456, "a1")
+    assert (got[1]["tvoc"], got[1]["humidity"], got[1]["ambient_temp"]) == (None, None, None)
+    assert got[1]["time_text"] == "2024-01-15T08:03:27Z"
+    assert all(got[i]["time_text"] is None and got[i]["co2"] is None for i in (2, 3, 4, 5))
+    assert got[0]["dev_eui"] == "d0" and got[0]["event_type"] == "up"
+
+
+def test_local_minute_cases(spark):
+    from pyspark.sql import functions as F
+    from roomair.functions.time import local_minute, parse_iso_instant
+    cases = {
+        "2024-03-31T00:59:59.5+00:00": dt.datetime(2024, 3, 31, 1, 59),
+        "2024-03-31T01:00:00.123456Z": dt.datetime(2024, 3, 31, 3, 0),
+        "2024-01-01T10:00:30+02:00": dt.datetime(2024, 1, 1, 9, 0),
+        "2024-10-27T00:30:00Z": dt.datetime(2024, 10, 27, 2, 30),
+        "2024-10-27T01:30:00Z": dt.datetime(2024, 10, 27, 2, 30),
+        "2024-01-01T10:00:00": None,
+        "not-a-time": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r["t"]: r["m"] for r in df.select("t", local_minute(parse_iso_instant(F.col("t"))).alias("m")).collect()}
+    assert got == cases
