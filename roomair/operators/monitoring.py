@@ -116,3 +116,18 @@ def series_summary(aligned: DataFrame) -> DataFrame:
             .agg(round2(F.avg("value")).alias("mean_value"),
                  round2(F.min("value")).alias("min_value"),
                  round2(F.max("value")).alias("max_value")))
+
+
+def daily_comfort(aligned: DataFrame, rule=None) -> DataFrame:
+    """Per room and local day: aligned minutes, minutes whose gap-filled values
+    meet the comfort rule, and their share.  A minute missing any metric after
+    filling cannot prove comfort and counts as not comfortable."""
+    from roomair.config import ComfortRule
+    rule = rule or ComfortRule()
+    filled = hourly_filled(aligned)
+    label = rules.comfort_label(*[F.col(m) for m in METRICS], rule)
+    return (filled.withColumn("day", F.to_date("local_minute"))
+            .groupBy("room", "day")
+            .agg(F.count(F.lit(1)).alias("n_minutes"),
+                 F.count(F.when(label == 0, 1)).alias("comfortable_minutes"))
+            .withColumn("comfortable_share", F.col("comfortable_minutes") / F.col("n_minutes")))

@@ -68,3 +68,8 @@ SELECT arg_min(msg_id, (arrival_ts, msg_id)) AS msg_id, topic,
        min(arrival_ts) AS arrival_ts, count(*) AS copies
 FROM uplinks GROUP BY topic, payload
 """
+
+
+def room_daily_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and local day: how many aligned, gap-filled minutes met the comfort rule."""
+    return mon.daily_comfort(mon.align_feeds(sensor_readings(spark, data_dir)))

@@ -114,3 +114,19 @@ def test_chart_guides(spark, sf_small):
     n = len(out["minutes"])
     assert out["co2_guide_low"] == [500.0] * n and out["co2_guide_high"] == [1000.0] * n
     assert out["ambient_temp_guide_low"] == [15.0] * n and out["ambient_temp_guide_high"] == [25.0] * n
+
+
+def test_room_daily_comfort(spark, data_dir, reads):
+    filled = bf.hourly_filled(bf.align(reads))
+    expected = {}
+    for (room, hour), series in filled.items():
+        for minute, v in series:
+            ok = (None not in v.values() and v["co2"] <= 1000 and 15 <= v["temperature"] <= 22
+                  and 35 <= v["humidity"] <= 65 and v["tvoc"] <= 400 and 5 <= v["ambient_temp"] <= 25)
+            n, c = expected.get((room, minute.date()), (0, 0))
+            expected[(room, minute.date())] = (n + 1, c + int(ok))
+    got = {(r["room"], r["day"]): (r["n_minutes"], r["comfortable_minutes"])
+           for r in monitoring.room_daily_comfort(spark, data_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, c) in expected.items():
+        assert got[k] == (n, c), (k, got[k], (n, c))
