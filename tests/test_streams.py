@@ -215,3 +215,9 @@ def test_outcome_stream_anchor_on_the_previous_day(spark, scratch_dir):
     assert sorted(map(repr, got)) == sorted(map(repr, batch))
     r = got[0]
     assert (r["current_co2"], r["future_co2"], round(r["co2_change"], 6)) == (1200.0, 900.0, -25.0)
+
+
+def test_tick_stream_with_a_lateness_limit(spark, sf_small, scratch_dir):
+    # a limit longer than any delay in the table keeps every reading
+    got = streams.stream_tick_features(spark, sf_small, os.path.join(scratch_dir, "t"), late_limit="30 days")
+    assert rows_of(got) == rows_of(live.tick_features(spark, sf_small))
