@@ -159,3 +159,21 @@ def test_duration_model_reload(spark, sf_mid):
     reloaded = PipelineModel.load(models.model_folder(spark, sf_mid) + "/Random_Forest")
     a = rows_of(model.transform(test).select("room", "timestamp", "prediction"))
     assert a == rows_of(reloaded.transform(test).select("room", "timestamp", "prediction"))
+
+
+def test_neighbours_with_crowded_cells(spark):
+    from roomair.operators.smote import nearest_neighbours
+    rng = np.random.default_rng(5)
+    crowd = rng.normal(scale=0.01, size=(300, 2))
+    spread = rng.normal(scale=3.0, size=(60, 2))
+    pts = np.vstack([crowd, spread])
+    df = spark.createDataFrame([(i, float(a), float(b), 1) for i, (a, b) in enumerate(pts)],
+                               "_pid long, f1 double, f2 double, _mult long")
+    got = {r["_pid"]: r["_nbrs"] for r in
+           nearest_neighbours(df, ["f1", "f2"], 5, len(pts), max_cell=50).collect()}
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    for i in range(len(pts)):
+        kth = np.sort(d[i])[4]
+        dist = [np.hypot(a - pts[i][0], b - pts[i][1]) for a, b in got[i]]
+        assert len(dist) == 5 and max(dist) <= kth + 1e-12
