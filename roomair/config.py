@@ -9,7 +9,7 @@ these values as the default.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 #: Wall-clock zone of the deployed rooms; stored readings and exports use it.
 LOCAL_ZONE = "Europe/Berlin"
@@ -149,4 +149,3 @@ class ModelSpec:
     forest_trees: int = 100
     smote_neighbours: int = 5
     smote_seed: int = 42
-    extra: dict = field(default_factory=dict)
