@@ -57,3 +57,8 @@ def odd_dir():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="roomair-case-")
+
+
+@pytest.fixture(scope="session")
+def sf_big():
+    return os.path.join(data_root(), "sf0.1")

@@ -177,3 +177,17 @@ def test_neighbours_with_crowded_cells(spark):
         kth = np.sort(d[i])[4]
         dist = [np.hypot(a - pts[i][0], b - pts[i][1]) for a, b in got[i]]
         assert len(dist) == 5 and max(dist) <= kth + 1e-12
+
+
+def test_split_shares_on_a_larger_table(spark, sf_big):
+    table = history.build_training_table(spark, sf_big)
+    n = table.count()
+    assert n >= 10_000
+    for share, seed in ((0.3, 20), (0.2, 42)):
+        got = splits.random_split(table, share, seed).where("is_test").count() / n
+        assert abs(got - share) <= 0.01
+    per = collections.defaultdict(dict)
+    for r in models.stratified_split(spark, sf_big).groupBy("open_window", "is_test").count().collect():
+        per[r["open_window"]][r["is_test"]] = r["count"]
+    for parts in per.values():
+        assert abs(parts[True] / (parts[True] + parts[False]) - 0.3) <= 0.01
