@@ -15,7 +15,7 @@ from roomair.operators import splits
 from roomair.operators.smote import smote as smote_rows
 from roomair.plans.history import build_training_table, comfort_labels
 from roomair.plans.live import tick_features
-from roomair.session import run_folder
+from roomair.session import run_folder, shared_root
 
 SPEC = ModelSpec()
 Z_COLUMNS = [f"z_{c}" for c in SPEC.lr_features]
@@ -80,7 +80,9 @@ def window_classifier(spark: SparkSession, data_dir: str) -> tuple[PipelineModel
     """Fit (once per session and data folder) and save the window classifier."""
     key = (spark.sparkContext.applicationId, data_dir, "Logistic_Regression")
     if key not in _MODELS:
-        split = stratified_split(spark, data_dir)
+        # the fit reads the training part several times: materialise the split once
+        shared_root(spark)
+        split = stratified_split(spark, data_dir).checkpoint(eager=True)
         model = mdl.fit_window_classifier(split.where(~F.col("is_test")))
         path = _save(model, model_folder(spark, data_dir), "Logistic_Regression")
         _MODELS[key] = (PipelineModel.load(path), split.where(F.col("is_test")))
@@ -99,7 +101,8 @@ def train_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_regressor(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
     key = (spark.sparkContext.applicationId, data_dir, "Random_Forest")
     if key not in _MODELS:
-        split = random_split(spark, data_dir, SPEC.duration_test_share, SPEC.duration_seed)
+        shared_root(spark)
+        split = random_split(spark, data_dir, SPEC.duration_test_share, SPEC.duration_seed).checkpoint(eager=True)
         rows = mdl.duration_target(split)
         model = mdl.fit_duration_regressor(rows.where(~F.col("is_test")))
         path = _save(model, model_folder(spark, data_dir), "Random_Forest")
