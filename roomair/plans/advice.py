@@ -157,8 +157,59 @@ SELECT model_version, CAST(timezone('Europe/Berlin', created_ts) AS DATE) AS day
 FROM p GROUP BY ALL
 """
 
+ACTIVE_PREDICTION_SQL = """
+WITH p AS (
+  SELECT prediction_id, any_value(room) AS room, any_value(created_ts) AS created_ts,
+         any_value(open_class) AS open_class, any_value(duration_min) AS duration_min
+  FROM prediction_log GROUP BY prediction_id),
+k AS (
+  SELECT *, upper(trim(room)) AS rk,
+    lead(created_ts) OVER (PARTITION BY upper(trim(room)) ORDER BY created_ts, prediction_id) AS nxt,
+    date_trunc('hour', created_ts) + INTERVAL 1 HOUR AS hour_end
+  FROM p),
+c AS (SELECT upper(trim(room)) AS rk, cleared_ts FROM prediction_clears WHERE room IS NOT NULL),
+f AS (
+  SELECT k.*, (SELECT min(c.cleared_ts) FROM c WHERE c.rk = k.rk AND c.cleared_ts >= k.created_ts) AS clr
+  FROM k)
+SELECT prediction_id, room, open_class, duration_min, created_ts AS active_from,
+  least(coalesce(clr, hour_end), coalesce(nxt, hour_end), hour_end) AS active_until,
+  CASE WHEN clr IS NOT NULL AND clr <= least(coalesce(nxt, hour_end), hour_end) THEN 'clear'
+       WHEN nxt IS NOT NULL AND nxt <= hour_end THEN 'prediction'
+       ELSE 'hour' END AS ended_by
+FROM f
+"""
+
+ATTACH_LATEST_PREDICTION_SQL = """
+WITH a AS (""" + ACTIVE_PREDICTION_SQL + """),
+cl AS (SELECT click_id, upper(trim(room)) AS room, clicked_ts FROM advice_clicks WHERE room IS NOT NULL)
+SELECT cl.click_id, cl.room, cl.clicked_ts, a.prediction_id, a.open_class, a.duration_min
+FROM cl JOIN a ON upper(trim(a.room)) = cl.room AND a.active_from <= cl.clicked_ts
+                  AND cl.clicked_ts < a.active_until
+QUALIFY row_number() OVER (PARTITION BY cl.click_id ORDER BY a.active_from DESC, a.prediction_id DESC) = 1
+"""
+
+FEEDBACK_AGREEMENT_SQL = """
+WITH a AS (""" + ACTIVE_PREDICTION_SQL + """),
+ans AS (
+  SELECT answer_id, upper(trim(room)) AS room, answered_ts, accurate_prediction FROM feedback_answers
+  WHERE room IS NOT NULL AND accurate_prediction IS NOT NULL),
+m AS (
+  SELECT ans.*, a.prediction_id
+  FROM ans JOIN a ON upper(trim(a.room)) = ans.room AND a.active_from <= ans.answered_ts
+                     AND ans.answered_ts < a.active_until
+  QUALIFY row_number() OVER (PARTITION BY ans.answer_id ORDER BY a.active_from DESC, a.prediction_id DESC) = 1),
+v AS (SELECT prediction_id, any_value(model_version) AS model_version FROM prediction_log GROUP BY prediction_id)
+SELECT m.room, v.model_version, count(*) AS n_answers,
+  count(*) FILTER (WHERE accurate_prediction = 1) AS n_agreed,
+  count(*) FILTER (WHERE accurate_prediction = 1) / count(*) AS agreed_share
+FROM m JOIN v USING (prediction_id) GROUP BY m.room, v.model_version
+"""
+
 #: job name -> (job, SQL stating its result)
 SQL_CHECKED = {
+    "active_prediction": (active_prediction, ACTIVE_PREDICTION_SQL),
+    "attach_latest_prediction": (attach_latest_prediction, ATTACH_LATEST_PREDICTION_SQL),
+    "feedback_agreement": (feedback_agreement, FEEDBACK_AGREEMENT_SQL),
     "advice_display": (advice_display, ADVICE_DISPLAY_SQL),
     "truncate_duration": (truncate_duration, TRUNCATE_DURATION_SQL),
     "logged_advice_agreement": (logged_advice_agreement, LOGGED_ADVICE_AGREEMENT_SQL),

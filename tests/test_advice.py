@@ -114,4 +114,5 @@ def test_advice_minutes_cases(spark):
 @pytest.mark.parametrize("name", sorted(advice.SQL_CHECKED))
 def test_matches_sql(spark, data_dir, name):
     job, sql = advice.SQL_CHECKED[name]
-    assert rows_of(job(spark, data_dir)) == duck_rows(data_dir, sql, ["prediction_log"])
+    assert rows_of(job(spark, data_dir)) == duck_rows(data_dir, sql, ["prediction_log", "prediction_clears",
+                                                                      "advice_clicks", "feedback_answers"])
