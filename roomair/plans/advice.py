@@ -205,8 +205,77 @@ SELECT m.room, v.model_version, count(*) AS n_answers,
 FROM m JOIN v USING (prediction_id) GROUP BY m.room, v.model_version
 """
 
+AIRING_OUTCOMES_SQL = """
+WITH att AS (""" + ATTACH_LATEST_PREDICTION_SQL + """),
+c AS (SELECT click_id, room, clicked_ts, open_class,
+             CAST(timezone('Europe/Berlin', clicked_ts) AS TIMESTAMP) AS c FROM att),
+r AS (SELECT upper(trim(classroom_number)) AS rk, timestamp AS ts, co2_values, temperature, humidity
+      FROM stored_readings),
+an AS (SELECT c.*, (SELECT max(ts) FROM r WHERE r.rk = c.room AND r.ts <= c.c) AS a FROM c),
+w AS (
+  SELECT an.*,
+    (SELECT count(*) FROM r WHERE r.rk = an.room AND r.ts > an.a + INTERVAL 4 MINUTE
+                                  AND r.ts <= an.c + INTERVAL 5 MINUTE) AS n_after,
+    (SELECT min(ts) FROM r WHERE r.rk = an.room AND r.ts > an.c + INTERVAL 5 MINUTE
+                                 AND r.ts > an.a + INTERVAL 4 MINUTE
+                                 AND r.ts <= an.c + INTERVAL 10 MINUTE) AS first_later
+  FROM an WHERE a IS NOT NULL),
+m AS (
+  SELECT w.click_id, w.room, w.clicked_ts, w.open_class,
+    round_even((SELECT avg(co2_values) FROM r WHERE r.rk = w.room AND r.ts > w.a - INTERVAL 1 MINUTE
+                AND r.ts <= w.c) * 100, 0) / 100 AS current_co2,
+    (SELECT avg(temperature) FROM r WHERE r.rk = w.room AND r.ts > w.a - INTERVAL 1 MINUTE
+     AND r.ts <= w.c) AS current_temperature,
+    (SELECT avg(humidity) FROM r WHERE r.rk = w.room AND r.ts > w.a - INTERVAL 1 MINUTE
+     AND r.ts <= w.c) AS current_humidity,
+    CASE WHEN w.n_after > 0
+      THEN (SELECT avg(co2_values) FROM r WHERE r.rk = w.room AND r.ts > w.a + INTERVAL 4 MINUTE
+            AND r.ts <= w.c + INTERVAL 5 MINUTE)
+      ELSE (SELECT avg(co2_values) FROM r WHERE r.rk = w.room AND r.ts = w.first_later) END AS future_co2,
+    CASE WHEN w.n_after > 0
+      THEN (SELECT avg(temperature) FROM r WHERE r.rk = w.room AND r.ts > w.a + INTERVAL 4 MINUTE
+            AND r.ts <= w.c + INTERVAL 5 MINUTE)
+      ELSE (SELECT avg(temperature) FROM r WHERE r.rk = w.room AND r.ts = w.first_later) END AS future_temperature,
+    CASE WHEN w.n_after > 0
+      THEN (SELECT avg(humidity) FROM r WHERE r.rk = w.room AND r.ts > w.a + INTERVAL 4 MINUTE
+            AND r.ts <= w.c + INTERVAL 5 MINUTE)
+      ELSE (SELECT avg(humidity) FROM r WHERE r.rk = w.room AND r.ts = w.first_later) END AS future_humidity
+  FROM w),
+ch AS (
+  SELECT m.*,
+    coalesce((future_co2 - current_co2) / nullif(current_co2, 0) * 100, 0.0) AS co2_change,
+    coalesce((future_temperature - current_temperature) / nullif(current_temperature, 0) * 100, 0.0)
+      AS temperature_change,
+    coalesce((future_humidity - current_humidity) / nullif(current_humidity, 0) * 100, 0.0) AS humidity_change
+  FROM m
+  WHERE future_co2 IS NOT NULL OR future_temperature IS NOT NULL OR future_humidity IS NOT NULL)
+SELECT click_id, room, clicked_ts,
+  CASE WHEN open_class = 1 THEN 'Fenster öffnen' ELSE 'Fenster schließen' END AS decision,
+  current_co2, future_co2, co2_change, current_temperature, future_temperature, temperature_change,
+  current_humidity, future_humidity, humidity_change,
+  CASE WHEN co2_change < 0 THEN 'improved' WHEN co2_change > 0 THEN 'worse' ELSE 'unchanged' END AS co2_verdict,
+  CASE WHEN temperature_change < 0 THEN 'improved' WHEN temperature_change > 0 THEN 'worse'
+       ELSE 'unchanged' END AS temperature_verdict,
+  CASE WHEN humidity_change < 0 THEN 'improved' WHEN humidity_change > 0 THEN 'worse'
+       ELSE 'unchanged' END AS humidity_verdict
+FROM ch
+"""
+
+OUTCOME_LEADERBOARD_SQL = """
+WITH o AS (""" + AIRING_OUTCOMES_SQL + """)
+SELECT room, decision, count(*) AS n_outcomes,
+  count(*) FILTER (WHERE co2_verdict = 'improved') AS co2_improved,
+  count(*) FILTER (WHERE co2_verdict = 'worse') AS co2_worse,
+  count(*) FILTER (WHERE co2_verdict = 'unchanged') AS co2_unchanged,
+  avg(co2_change) AS mean_co2_change, avg(temperature_change) AS mean_temperature_change,
+  avg(humidity_change) AS mean_humidity_change
+FROM o GROUP BY room, decision
+"""
+
 #: job name -> (job, SQL stating its result)
 SQL_CHECKED = {
+    "airing_outcomes": (airing_outcomes, AIRING_OUTCOMES_SQL),
+    "outcome_leaderboard": (outcome_leaderboard, OUTCOME_LEADERBOARD_SQL),
     "active_prediction": (active_prediction, ACTIVE_PREDICTION_SQL),
     "attach_latest_prediction": (attach_latest_prediction, ATTACH_LATEST_PREDICTION_SQL),
     "feedback_agreement": (feedback_agreement, FEEDBACK_AGREEMENT_SQL),

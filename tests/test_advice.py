@@ -115,4 +115,5 @@ def test_advice_minutes_cases(spark):
 def test_matches_sql(spark, data_dir, name):
     job, sql = advice.SQL_CHECKED[name]
     assert rows_of(job(spark, data_dir)) == duck_rows(data_dir, sql, ["prediction_log", "prediction_clears",
-                                                                      "advice_clicks", "feedback_answers"])
+                                                                      "advice_clicks", "feedback_answers",
+                                                                      "stored_readings"])
