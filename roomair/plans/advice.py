@@ -272,8 +272,36 @@ SELECT room, decision, count(*) AS n_outcomes,
 FROM o GROUP BY room, decision
 """
 
+FEEDBACK_RECORDS_SQL = """
+WITH a AS (""" + ACTIVE_PREDICTION_SQL + """),
+ans AS (
+  SELECT answer_id, upper(trim(room)) AS room, answered_ts, accurate_prediction FROM feedback_answers
+  WHERE room IS NOT NULL AND accurate_prediction IS NOT NULL),
+m AS (
+  SELECT ans.*, a.prediction_id
+  FROM ans JOIN a ON upper(trim(a.room)) = ans.room AND a.active_from <= ans.answered_ts
+                     AND ans.answered_ts < a.active_until
+  QUALIFY row_number() OVER (PARTITION BY ans.answer_id ORDER BY a.active_from DESC, a.prediction_id DESC) = 1),
+v AS (
+  SELECT prediction_id, any_value(temperature) AS temperature, any_value(humidity) AS humidity,
+         any_value(co2) AS co2, any_value(ambient_temp) AS ambient_temp, any_value(open_class) AS open_class
+  FROM prediction_log GROUP BY prediction_id),
+j AS (
+  SELECT m.answer_id, v.temperature, v.humidity, v.co2,
+    (SELECT max(r.timestamp) FROM stored_readings r
+     WHERE upper(trim(r.classroom_number)) = m.room
+       AND r.timestamp <= CAST(timezone('Europe/Berlin', m.answered_ts) AS TIMESTAMP)) AS timestamp,
+    v.ambient_temp AS outdoor_temperature,
+    CASE WHEN m.accurate_prediction = 1 THEN v.open_class ELSE 1 - v.open_class END AS accurate_prediction
+  FROM m JOIN v USING (prediction_id) WHERE v.open_class IS NOT NULL)
+SELECT * FROM j
+WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND co2 IS NOT NULL AND timestamp IS NOT NULL
+  AND outdoor_temperature IS NOT NULL AND accurate_prediction IS NOT NULL
+"""
+
 #: job name -> (job, SQL stating its result)
 SQL_CHECKED = {
+    "feedback_records": (feedback_records, FEEDBACK_RECORDS_SQL),
     "airing_outcomes": (airing_outcomes, AIRING_OUTCOMES_SQL),
     "outcome_leaderboard": (outcome_leaderboard, OUTCOME_LEADERBOARD_SQL),
     "active_prediction": (active_prediction, ACTIVE_PREDICTION_SQL),

@@ -13,7 +13,7 @@ from roomair.operators import features as feat
 from roomair.operators import models as mdl
 from roomair.operators import splits
 from roomair.operators.smote import smote as smote_rows
-from roomair.plans.history import build_training_table, comfort_labels
+from roomair.plans.history import COMFORT_LABELS_SQL, build_training_table, comfort_labels
 from roomair.plans.live import tick_features
 from roomair.session import run_folder, shared_root
 
@@ -142,3 +142,44 @@ def live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier, _ = window_classifier(spark, data_dir)
     regressor, _ = duration_regressor(spark, data_dir)
     return score_ticks(tick_features(spark, data_dir), classifier, regressor)
+
+
+# DuckDB SQL stating what the preparation jobs return, over a view per table.
+
+IMPUTE_MEAN_SQL = """
+WITH cl AS (""" + COMFORT_LABELS_SQL + """)
+SELECT module, time,
+  coalesce(co2, avg(co2) OVER ()) AS co2,
+  coalesce(temperature, avg(temperature) OVER ()) AS temperature,
+  coalesce(humidity, avg(humidity) OVER ()) AS humidity,
+  coalesce(tvoc, avg(tvoc) OVER ()) AS tvoc,
+  coalesce(ambient_temp, avg(ambient_temp) OVER ()) AS ambient_temp,
+  coalesce(CAST(hour AS DOUBLE), avg(hour) OVER ()) AS hour,
+  coalesce(CAST(day_of_week AS DOUBLE), avg(day_of_week) OVER ()) AS day_of_week,
+  coalesce(CAST(month AS DOUBLE), avg(month) OVER ()) AS month,
+  open_window
+FROM cl
+"""
+
+STANDARDIZE_SQL = """
+WITH i AS (""" + IMPUTE_MEAN_SQL + """)
+SELECT module, time,
+""" + ",\n".join(
+    f"  CASE WHEN stddev_pop({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () "
+    f"ELSE 0.0 END AS z_{c}" for c in SPEC.lr_features) + """,
+  open_window
+FROM i
+"""
+
+BALANCED_WEIGHTS_SQL = """
+WITH cl AS (""" + COMFORT_LABELS_SQL + """)
+SELECT open_window, count(*) AS n_rows, (SELECT count(*) FROM cl) / (2.0 * count(*)) AS weight
+FROM cl GROUP BY open_window
+"""
+
+#: job name -> (job, SQL stating its result)
+SQL_CHECKED = {
+    "impute_mean": (impute_mean, IMPUTE_MEAN_SQL),
+    "standardize": (standardize, STANDARDIZE_SQL),
+    "balanced_weights": (balanced_weights, BALANCED_WEIGHTS_SQL),
+}

@@ -191,3 +191,11 @@ def test_split_shares_on_a_larger_table(spark, sf_big):
         per[r["open_window"]][r["is_test"]] = r["count"]
     for parts in per.values():
         assert abs(parts[True] / (parts[True] + parts[False]) - 0.3) <= 0.01
+
+
+@pytest.mark.parametrize("name", sorted(models.SQL_CHECKED))
+def test_preparation_matches_sql(spark, sf_mid, odd_dir, name):
+    from tests.helpers import duck_rows
+    job, sql = models.SQL_CHECKED[name]
+    for d in (sf_mid, odd_dir):
+        assert rows_of(job(spark, d)) == duck_rows(d, sql, ["wide_export"])
