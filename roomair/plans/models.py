@@ -13,7 +13,8 @@ from roomair.operators import features as feat
 from roomair.operators import models as mdl
 from roomair.operators import splits
 from roomair.operators.smote import smote as smote_rows
-from roomair.plans.history import COMFORT_LABELS_SQL, build_training_table, comfort_labels
+from roomair.plans.history import (BUILD_TRAINING_TABLE_SQL, COMFORT_LABELS_SQL, HISTORY_TABLES,
+                                   build_training_table, comfort_labels)
 from roomair.plans.live import tick_features
 from roomair.session import run_folder, shared_root
 
@@ -177,8 +178,20 @@ SELECT open_window, count(*) AS n_rows, (SELECT count(*) FROM cl) / (2.0 * count
 FROM cl GROUP BY open_window
 """
 
+ASSEMBLE_FEATURES_SQL = """
+WITH t AS (""" + BUILD_TRAINING_TABLE_SQL + """)
+SELECT room, timestamp,
+  [co2, temperature, humidity, tvoc, ambient_temp, CAST(hour AS DOUBLE), CAST(day_of_week AS DOUBLE),
+   CAST(month AS DOUBLE)] AS lr_features,
+  [co2, temperature] AS duration_features,
+  [co2, temperature, ambient_temp, humidity, tvoc] AS forest_features,
+  open_window
+FROM t
+"""
+
 #: job name -> (job, SQL stating its result)
 SQL_CHECKED = {
+    "assemble_features": (assemble_features, ASSEMBLE_FEATURES_SQL),
     "impute_mean": (impute_mean, IMPUTE_MEAN_SQL),
     "standardize": (standardize, STANDARDIZE_SQL),
     "balanced_weights": (balanced_weights, BALANCED_WEIGHTS_SQL),

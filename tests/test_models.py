@@ -198,4 +198,4 @@ def test_preparation_matches_sql(spark, sf_mid, odd_dir, name):
     from tests.helpers import duck_rows
     job, sql = models.SQL_CHECKED[name]
     for d in (sf_mid, odd_dir):
-        assert rows_of(job(spark, d)) == duck_rows(d, sql, ["wide_export"])
+        assert rows_of(job(spark, d)) == duck_rows(d, sql, models.HISTORY_TABLES)
