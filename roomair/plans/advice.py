@@ -299,8 +299,15 @@ WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND co2 IS NOT NULL AND t
   AND outdoor_temperature IS NOT NULL AND accurate_prediction IS NOT NULL
 """
 
+REJECTED_CLICKS_SQL = """
+WITH att AS (""" + ATTACH_LATEST_PREDICTION_SQL + """)
+SELECT click_id, upper(trim(room)) AS room, clicked_ts FROM advice_clicks
+WHERE room IS NOT NULL AND click_id NOT IN (SELECT click_id FROM att)
+"""
+
 #: job name -> (job, SQL stating its result)
 SQL_CHECKED = {
+    "rejected_clicks": (rejected_clicks, REJECTED_CLICKS_SQL),
     "feedback_records": (feedback_records, FEEDBACK_RECORDS_SQL),
     "airing_outcomes": (airing_outcomes, AIRING_OUTCOMES_SQL),
     "outcome_leaderboard": (outcome_leaderboard, OUTCOME_LEADERBOARD_SQL),
