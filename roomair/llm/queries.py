@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomair.llm import mixing, packing, token_histogram
+from roomair.llm import language, line_windows, mixing, packing, quality, simhash, token_histogram
 from roomair.llm.common import share_package
 from roomair.sources.tables import table_path
 
@@ -33,3 +34,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources to target weights takes."""
     return mixing.mixed_sizes(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near-duplicates."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def line_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without passages of three lines or more that an earlier document holds."""
+    return line_windows.drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality rules and verdict for every document; the texts labelled good are the trusted ones."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1")
+    return quality.judge_quality(_table(spark, data_dir, "documents"), trusted)
+
+
+def _id_remainder(divisor: int) -> Column:
+    """The remainder of the checksum of ``doc_id`` as text, which sets documents aside for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    languages = language.learn_languages(docs.where(_id_remainder(3) != 1))
+    return language.label_languages(docs, languages, ["doc_id"]).select(
+        "doc_id", (_id_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
