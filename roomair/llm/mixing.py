@@ -24,9 +24,9 @@ from roomair.llm.common import GAP, SPACES, running_total, stored, word_count
 WEIGHTS = (5, 2, 1)
 #: No document is taken more often than this.
 MOST_REPEATS = 3
-#: Words in a block, and blocks in a shard: about half a megabyte and 30 MB of text.
-BLOCK_WORDS = 100_000
-SHARD_BLOCKS = 64
+#: Words in a block, and blocks in a shard: about 150 kB and 2.5 MB of text.
+BLOCK_WORDS = 25_000
+SHARD_BLOCKS = 16
 #: Slices that each source's order is added up in.
 SLICE_BITS = 10
 

@@ -20,6 +20,8 @@ BUCKETS = 1 << 14
 SMOOTHING = 1.0
 #: Mean log ratio from which a text is kept.
 THRESHOLD = -0.1
+#: Most documents that the trusted multinomial is counted over.
+MOST_TRUSTED = 50_000
 WINDOW = 8
 FEWEST_WORDS = 20
 #: Most words, of a hundred, that may lie in repeated windows.
@@ -43,10 +45,14 @@ def _positions(count: Column) -> Column:
 def bucket_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bucket, n, n_trusted``: the corpus's n-grams and those of the ``trusted`` ids, per bucket.
 
-    The last word counts as a pair with the text's end.
+    The last word counts as a pair with the text's end.  Of a larger trusted
+    collection, about ``MOST_TRUSTED`` documents are chosen by a hash of their id, so
+    the table of ids that goes to every executor is bounded.
     """
-    ids = trusted.select("doc_id").distinct().withColumn("_trusted", F.lit(1))
-    hashed = (docs.select("doc_id", "text").join(ids, "doc_id", "left")
+    ids, steps = trusted.select("doc_id").where("doc_id is not null").distinct(), 1 << 20
+    limit = steps * MOST_TRUSTED // max(ids.count(), MOST_TRUSTED)
+    ids = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < limit).withColumn("_trusted", F.lit(1))
+    hashed = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
               .select("_trusted", _hashes(words_of(F.col("text"))).alias("_hashes")))
     grams = F.flatten(F.transform(_positions(F.size("_hashes")), lambda i: F.array(*_buckets("_hashes", i))))
     return (hashed.select("_trusted", F.explode(grams).alias("bucket")).groupBy("bucket")
@@ -101,7 +107,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     scores 0 and fails the plain rules.  With nothing trusted both multinomials only
     differ by smoothing.  Repeated rows are judged each for itself.
     """
-    ratios = stored(log_ratios(bucket_counts(docs, trusted)), "log-ratios")
+    counts = stored(bucket_counts(docs, trusted), "bucket-counts")
+    ratios = stored(log_ratios(counts), "log-ratios")
     rules = text_rules(docs).join(F.broadcast(ratios))
 
     def value(i: Column) -> Column:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.llm import language, line_windows, mixing, packing, quality, simhash, token_histogram
+from roomair.llm import (language, line_windows, mixing, packing, personal_data_spans, quality, segment_search,
+                         simhash, token_histogram, toxicity)
 from roomair.llm.common import share_package
 from roomair.sources.tables import table_path
 
@@ -63,3 +64,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     languages = language.learn_languages(docs.where(_id_remainder(3) != 1))
     return language.label_languages(docs, languages, ["doc_id"]).select(
         "doc_id", (_id_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(_id_remainder(5) != 0)
+    return toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).select(
+        "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors by inner product for every hundredth vector."""
+    return segment_search.nearest_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, with the positions of all spans."""
+    return personal_data_spans.find_personal_data(_table(spark, data_dir, "documents"))
