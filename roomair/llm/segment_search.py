@@ -22,7 +22,7 @@ SCALE = 1024
 LEVELS = (1, 4, 16)
 #: Vectors that one task compares: queries and candidates.
 QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 16_384
+CANDIDATE_BLOCK = 1024
 #: Candidates whose pairs with a part of the queries are held at once.
 STEP = 512
 
