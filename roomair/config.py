@@ -33,6 +33,10 @@ ADVICE_OPEN = "open"
 ADVICE_KEEP_CLOSED = "keep closed"
 
 
+#: The instant that reports on the current state show unless told otherwise (UTC).
+AS_OF = "2024-04-02 09:25:00"
+
+
 @dataclass(frozen=True)
 class ComfortRule:
     """Inclusive comfort ranges; a row outside any of them should be aired (label 1)."""

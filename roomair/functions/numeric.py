@@ -11,9 +11,11 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def number_or_null(text: Column) -> Column:
-    """Raw JSON value text -> double; null for null, NaN and non-numeric values."""
-    return nan_to_null(text.try_cast("double"))
+def json_number(value: Column, name: str) -> Column:
+    """The member ``name`` of a JSON object as a double; null unless it is a number other than NaN."""
+    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
+    number = nan_to_null(F.try_variant_get(value, f"$.{name}", "double"))
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), number)
 
 
 def round2(c: Column) -> Column:

@@ -91,12 +91,13 @@ def daily_co2_quantiles(stored: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select(ROOM, "day", "n_values", F.col("q")[0].alias("co2_p50"), F.col("q")[1].alias("co2_p90")))
 
 
-def daily_minute_coverage(stored: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count and HyperLogLog++ estimate of distinct reading minutes per room and day."""
-    return (stored.withColumn("day", F.to_date("timestamp"))
-            .groupBy(ROOM, "day")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct("timestamp", rsd).cast("long").alias("minutes_est")))
+def daily_minute_coverage(stored: DataFrame) -> DataFrame:
+    """Row count and distinct reading minutes per room and day.
+
+    A day has at most 1,500 minutes, so counting the minutes exactly is cheaper than a sketch.
+    """
+    return (distinct_minutes(stored).groupBy(ROOM, F.to_date("timestamp").alias("day"))
+            .agg(F.sum("n_rows").alias("n_rows"), F.count("timestamp").alias("minutes_est")))
 
 
 def distinct_minutes(stored: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.config import ComfortRule
+from roomair.config import AS_OF, METRICS, ComfortRule, StatusBands
 from roomair.functions import rules
 from roomair.functions.time import wall_clock
 from roomair.operators import advice_log as log_ops
 from roomair.operators import outcomes as out_ops
+from roomair.plans.monitoring import dashboard_status
 from roomair.session import use_utc
 from roomair.sources.tables import read_table
 
@@ -111,6 +112,34 @@ def logged_advice_agreement(spark: SparkSession, data_dir: str, rule: ComfortRul
             .withColumn("agree_share", c("n_agree") / c("n_predictions")))
 
 
+def advice_followup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and Berlin day, the share of open-the-window advice that was followed while active."""
+    opens = _periods(spark, data_dir).where(F.col("open_class") == 1)
+    followed = (_clicks_with_advice(spark, data_dir).where(F.col("advice").isNotNull())
+                .select("advice.prediction_id").distinct().withColumn("_followed", F.lit(1)))
+    return (opens.join(followed, "prediction_id", "left")
+            .groupBy("room", F.to_date(wall_clock(F.col("active_from"))).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_advice"), F.count("_followed").alias("n_followed"))
+            .withColumn("followup_rate", F.col("n_followed") / F.col("n_advice")))
+
+
+def room_overview(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The start page of every room at ``as_of`` (UTC): latest values, their range positions, current advice."""
+    at = F.lit(as_of).cast("timestamp")
+    bands = StatusBands()
+    log = _log(spark, data_dir).where(F.col("created_ts") <= at)
+    clears = read_table(spark, data_dir, "prediction_clears").where(F.col("cleared_ts") <= at)
+    current = (log_ops.active_periods(log, clears)
+               .where((F.col("active_from") <= at) & (at < F.col("active_until")) & F.col("open_class").isNotNull())
+               .select("room", rules.advice(F.col("open_class")).alias("advice"),
+                       rules.advice_minutes(F.col("open_class"), F.col("duration_min")).alias("advice_minutes"),
+                       F.date_format(wall_clock(F.col("active_from")), "HH:mm").alias("created_hhmm")))
+    return dashboard_status(spark, data_dir, as_of).join(current, "room", "left").select(
+        "room", "latest_minute", *METRICS,
+        *[rules.range_position(F.col(m), bands.for_metric(m)).alias(f"{m}_position") for m in METRICS],
+        "advice", "advice_minutes", "created_hhmm")
+
+
 def advice_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged advice as the pages show it: advice, minutes and decision label."""
     c = F.col

@@ -3,10 +3,12 @@ labelled training table."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomair.operators import history as hist
-from roomair.session import run_folder, use_utc
+from roomair.session import shared_root, use_utc
 from roomair.sources import exports
 from roomair.sources.sinks import overwrite_and_read
 from roomair.sources.tables import read_table
@@ -64,17 +66,15 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.label_training_rows(replace_outliers_with_median(spark, data_dir))
 
 
-_WRITTEN: dict = {}
-
-
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the labelled training table below the shared checkpoint folder and
-    return it read back; model jobs of the same session reuse the written table."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _WRITTEN:
-        path = run_folder(spark, "training_table")
-        _WRITTEN[key] = overwrite_and_read(spark, training_rows(spark, data_dir).select(*hist.TRAINING), path)
-    return _WRITTEN[key]
+    """Overwrite the labelled training table with what the sources hold now, and read it back.
+
+    The table lies below the application's checkpoint folder, one for each ``data_dir``.
+    Results that were read from it before must be complete or written by then.
+    """
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    path = f"{shared_root(spark)}/roomair/training_table/{name}"
+    return overwrite_and_read(spark, training_rows(spark, data_dir).select(*hist.TRAINING), path)
 
 
 def comfort_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ models with their held-out predictions, and live scoring of the tick features.""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from roomair.operators.smote import smote as smote_rows
 from roomair.plans.history import (BUILD_TRAINING_TABLE_SQL, COMFORT_LABELS_SQL, HISTORY_TABLES,
                                    build_training_table, comfort_labels)
 from roomair.plans.live import tick_features
-from roomair.session import run_folder, shared_root
+from roomair.session import shared_root
 
 SPEC = ModelSpec()
 Z_COLUMNS = [f"z_{c}" for c in SPEC.lr_features]
@@ -61,33 +63,26 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.balanced_weights(comfort_labels(spark, data_dir))
 
 
-_MODELS: dict = {}
-
-
 def model_folder(spark: SparkSession, data_dir: str) -> str:
-    key = (spark.sparkContext.applicationId, data_dir, "models")
-    if key not in _MODELS:
-        _MODELS[key] = run_folder(spark, "models")
-    return _MODELS[key]
+    """Where the models of ``data_dir`` are saved, below the application's checkpoint folder."""
+    return f"{shared_root(spark)}/roomair/models/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
 
 
-def _save(model: PipelineModel, folder: str, name: str) -> str:
-    path = f"{folder}/{name}"
-    model.write().overwrite().save(path)
-    return path
+def _save(model: PipelineModel, folder: str, name: str) -> PipelineModel:
+    """Save a model, replacing the last one of that name, and load it again."""
+    model.write().overwrite().save(f"{folder}/{name}")
+    return PipelineModel.load(f"{folder}/{name}")
 
 
-def window_classifier(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit (once per session and data folder) and save the window classifier."""
-    key = (spark.sparkContext.applicationId, data_dir, "Logistic_Regression")
-    if key not in _MODELS:
-        # the fit reads the training part several times: materialise the split once
-        shared_root(spark)
-        split = stratified_split(spark, data_dir).checkpoint(eager=True)
-        model = mdl.fit_window_classifier(split.where(~F.col("is_test")))
-        path = _save(model, model_folder(spark, data_dir), "Logistic_Regression")
-        _MODELS[key] = (PipelineModel.load(path), split.where(F.col("is_test")))
-    return _MODELS[key]
+def window_classifier(spark: SparkSession, data_dir: str,
+                      table: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Fit and save the window classifier on ``table`` (default: a new training table)."""
+    table = build_training_table(spark, data_dir) if table is None else table
+    # the fit reads the training part several times: materialise the split once
+    split = splits.random_split(table, SPEC.classifier_test_share, SPEC.classifier_seed,
+                                strata="open_window").checkpoint(eager=True)
+    model = mdl.fit_window_classifier(split.where(~F.col("is_test")))
+    return _save(model, model_folder(spark, data_dir), "Logistic_Regression"), split.where(F.col("is_test"))
 
 
 def train_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,16 +94,14 @@ def train_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                          prob.alias("probability"))
 
 
-def duration_regressor(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
-    key = (spark.sparkContext.applicationId, data_dir, "Random_Forest")
-    if key not in _MODELS:
-        shared_root(spark)
-        split = random_split(spark, data_dir, SPEC.duration_test_share, SPEC.duration_seed).checkpoint(eager=True)
-        rows = mdl.duration_target(split)
-        model = mdl.fit_duration_regressor(rows.where(~F.col("is_test")))
-        path = _save(model, model_folder(spark, data_dir), "Random_Forest")
-        _MODELS[key] = (PipelineModel.load(path), rows.where(F.col("is_test")))
-    return _MODELS[key]
+def duration_regressor(spark: SparkSession, data_dir: str,
+                       table: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Fit and save the airing-duration model on ``table`` (default: a new training table)."""
+    table = build_training_table(spark, data_dir) if table is None else table
+    split = splits.random_split(table, SPEC.duration_test_share, SPEC.duration_seed).checkpoint(eager=True)
+    rows = mdl.duration_target(split)
+    model = mdl.fit_duration_regressor(rows.where(~F.col("is_test")))
+    return _save(model, model_folder(spark, data_dir), "Random_Forest"), rows.where(F.col("is_test"))
 
 
 def train_duration_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +133,9 @@ def score_ticks(ticks: DataFrame, classifier: PipelineModel, regressor: Pipeline
 
 def live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every room's tick features scored by the saved classifier and duration model."""
-    classifier, _ = window_classifier(spark, data_dir)
-    regressor, _ = duration_regressor(spark, data_dir)
+    table = build_training_table(spark, data_dir)
+    classifier, _ = window_classifier(spark, data_dir, table)
+    regressor, _ = duration_regressor(spark, data_dir, table)
     return score_ticks(tick_features(spark, data_dir), classifier, regressor)
 
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomair.config import AS_OF, METRICS
+from roomair.functions.numeric import round2
 from roomair.operators import monitoring as mon
 from roomair.operators import uplink_stats
 from roomair.operators.fill import forward_fill
@@ -24,6 +26,18 @@ def dashboard_status(spark: SparkSession, data_dir: str, as_of: str | None = Non
     return mon.dashboard(reads, rooms, as_of_col)
 
 
+def stale_devices(spark: SparkSession, data_dir: str, as_of: str = AS_OF, max_age_minutes: int = 10) -> DataFrame:
+    """Installed devices whose last usable reading (or installation) is older than ``max_age_minutes`` at ``as_of``."""
+    at = F.lit(as_of).cast("timestamp")
+    last = (sensor_readings(spark, data_dir).where(F.col("event_ts") <= at)
+            .groupBy("dev_eui").agg(F.max("event_ts").alias("last_event_ts")))
+    devices = (read_table(spark, data_dir, "devices").where(F.col("room").isNotNull())
+               .select("dev_eui", "room", F.lower(F.trim("kind")).alias("kind"), "installed_ts"))
+    return (devices.join(last, "dev_eui", "left")
+            .where(F.coalesce("last_event_ts", "installed_ts") < at - F.expr(f"INTERVAL {max_age_minutes} MINUTES"))
+            .select("dev_eui", "room", "kind", "last_event_ts"))
+
+
 def align_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per room and local minute combining the three feeds."""
     return mon.align_feeds(sensor_readings(spark, data_dir)).select(
@@ -35,6 +49,19 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.chart_series(mon.align_feeds(sensor_readings(spark, data_dir)))
 
 
+def charts_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room, local hour and metric: the gap-filled series, its guide lines and its mean, min and max."""
+    charts = mon.with_guides(chart_series(spark, data_dir))
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("series"),
+                                 F.col(f"{m}_guide_low").alias("low_guide"),
+                                 F.col(f"{m}_guide_high").alias("high_guide")) for m in METRICS])
+    known = F.filter("series", lambda v: v.isNotNull())
+    mean = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda total, v: total + v) / F.size(known))
+    return charts.select("room", "hour_ts", "minutes", F.inline(metrics)).select(
+        "room", "hour_ts", "metric", "minutes", "series", "low_guide", "high_guide", round2(mean).alias("mean_value"),
+        round2(F.array_min(known)).alias("min_value"), round2(F.array_max(known)).alias("max_value"))
+
+
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room, local hour and metric: mean, min and max of the gap-filled series."""
     return mon.series_summary(mon.align_feeds(sensor_readings(spark, data_dir)))

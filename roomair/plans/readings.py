@@ -49,7 +49,7 @@ def co2_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct reading minutes per room and local day."""
+    """Distinct reading minutes per room and local day."""
     return ops.daily_minute_coverage(stored(spark, data_dir))
 
 

@@ -62,12 +62,11 @@ TABLES = {
     "prediction_clears": PREDICTION_CLEARS,
 }
 
-#: JSON payload of a sensor uplink.  ``object`` is read as a map of raw value
-#: texts so that one odd value (a string, a nested object, NaN) nulls only that
-#: metric instead of marking the whole message malformed.
+#: JSON payload of a sensor uplink.  ``time`` and ``object`` keep their JSON types, so
+#: an odd value (a quoted number, a list, NaN) nulls only what it stands for
+#: instead of marking the whole message malformed.
 PAYLOAD = T.StructType([
     T.StructField("deduplicationId", S),
-    T.StructField("time", S),
-    T.StructField("object", T.MapType(S, S)),
-    T.StructField("_corrupt_record", S),
+    T.StructField("time", T.VariantType()),
+    T.StructField("object", T.VariantType()),
 ])

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomair.config import KIND_METRICS, LOCAL_ZONE, METRICS
-from roomair.functions.numeric import number_or_null, round2
+from roomair.functions.numeric import json_number, round2
 from roomair.functions.time import local_minute, parse_iso_instant
 from roomair.sources.schemas import PAYLOAD
 
@@ -36,23 +37,21 @@ def decode_uplinks(uplinks: DataFrame, keep: tuple = ()) -> DataFrame:
     """Parse topic and payload of every uplink (one output row per input row).
 
     ``json_ok`` is true when the payload is valid UTF-8 holding one JSON
-    object.  Metric values are read whatever the device kind; null, NaN or
-    non-numeric values become null.
+    object and nothing else.  Metric values are read whatever the device kind;
+    null, NaN or anything but a JSON number becomes null, as does a ``time``
+    that is not a string.
 
     The payload text and its parse are produced by a one-element ``inline``:
     predicates pushed down later cannot be rewritten into copies of the
     parser, so each payload is parsed exactly once.
     """
     text = F.col("payload").cast("string")
-    parsed = F.from_json(text, PAYLOAD, {"mode": "PERMISSIVE",
-                                         "columnNameOfCorruptRecord": "_corrupt_record",
-                                         "allowNonNumericNumbers": "true"})
+    # inside brackets, anything after the object is an error or a second element
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD),
+                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
     staged = uplinks.select("*", F.inline(F.array(F.struct(text.alias("_text"), parsed.alias("_p")))))
-    p = F.col("_p")
-    trimmed = F.trim(F.col("_text"))
-    json_ok = (F.is_valid_utf8(F.col("_text"))
-               & trimmed.startswith("{") & trimmed.endswith("}")
-               & p.isNotNull() & p["_corrupt_record"].isNull())
+    p = F.get("_p", F.lit(0))
+    json_ok = F.is_valid_utf8(F.col("_text")) & (F.size("_p") == 1) & p.isNotNull()
     ok = F.coalesce(json_ok, F.lit(False))
     return staged.select(
         "msg_id", "arrival_ts", "topic", *keep,
@@ -60,8 +59,9 @@ def decode_uplinks(uplinks: DataFrame, keep: tuple = ()) -> DataFrame:
         event_type_of(F.col("topic")).alias("event_type"),
         ok.alias("json_ok"),
         F.when(ok, p["deduplicationId"]).alias("dedup_id"),
-        F.when(ok, p["time"]).alias("time_text"),
-        *[F.when(ok, number_or_null(p["object"].getItem(m))).alias(m) for m in METRICS])
+        F.when(ok & (F.schema_of_variant(p["time"]) == "STRING"),
+               F.try_variant_get(p["time"], "$", "string")).alias("time_text"),
+        *[F.when(ok, json_number(p["object"], m)).alias(m) for m in METRICS])
 
 
 def registered_devices(devices: DataFrame) -> DataFrame:

@@ -106,3 +106,19 @@ def test_local_minute_cases(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["m"] for r in df.select("t", local_minute(parse_iso_instant(F.col("t"))).alias("m")).collect()}
     assert got == cases
+
+
+def test_payloads_are_read_by_json_type(spark):
+    """Messages made up for the test: every value counts only if it has the right type."""
+    from roomair.sources.uplinks import decode_uplinks
+    cases = {
+        '{"time":"t","object":{"co2":1180,"tvoc":NaN,"humidity":"55","temperature":"12d"}}': (True, "t", 1180.0),
+        '{"time":12,"object":[1]}': (True, None, None), '{"time":{"a":1},"object":"x"}': (True, None, None),
+        '{"time":"t"} {"time":"u"}': (False, None, None), '{"time":"t"},{"time":"u"}': (False, None, None),
+        "{'time':'t'}": (False, None, None), "": (False, None, None), ' {"time":"t"} ': (True, "t", None)}
+    rows = spark.createDataFrame([(i, None, "application/a/device/d/event/up", bytearray(text.encode()))
+                                  for i, text in enumerate(cases)],
+                                 "msg_id long, arrival_ts timestamp, topic string, payload binary")
+    got = {r.msg_id: r for r in decode_uplinks(rows).collect()}
+    assert [(got[i].json_ok, got[i].time_text, got[i].co2) for i in range(len(cases))] == list(cases.values())
+    assert got[0].tvoc is None and got[0].humidity is None and got[0].temperature is None

@@ -15,6 +15,29 @@ from roomair.plans import history, live, models
 from tests.helpers import rows_of
 
 
+def test_split_is_exact_whatever_the_partitions(spark):
+    rows = spark.range(300_000).select(F.col("id"), F.when(F.col("id") < 2, "rare").when(F.col("id") < 90_000, "some")
+                                       .alias("kind"))
+    parts = [splits.random_split(rows.repartition(n), 0.3, 5, strata="kind").where("is_test") for n in (4, 23)]
+    sums = [{tuple(r) for r in p.groupBy("kind").agg(F.count("*"), F.sum("id"), F.bit_xor("id")).collect()} for p in parts]
+    assert sums[0] == sums[1]
+    assert {(kind, n) for kind, n, *_ in sums[0]} == {("rare", 1), ("some", 26_999), (None, 63_000)}
+
+
+def test_training_table_follows_its_sources(spark, sf_small, scratch_dir):
+    import os
+    import shutil
+    for name in ("temp_export", "devices", "weather", "wide_export"):
+        shutil.copyfile(f"{sf_small}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    source = spark.read.parquet(f"{sf_small}/co2_export.parquet")
+    os.makedirs(f"{scratch_dir}/co2_export.parquet")
+    source.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/co2_export.parquet")
+    before = history.build_training_table(spark, scratch_dir).count()
+    source.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/co2_export.parquet")
+    spark.catalog.refreshByPath(scratch_dir)
+    assert history.build_training_table(spark, scratch_dir).count() == 2 * before > 0
+
+
 def test_splits_are_reproducible_and_sized(spark, sf_mid):
     table = history.build_training_table(spark, sf_mid)
     a = splits.random_split(table, 0.3, 20)

@@ -53,7 +53,9 @@ def _landing(spark, src, scratch, parts):
     """A copy of the tables with uplinks as a folder of files split by a hash (so
     arrival order differs from time order); only the files in ``parts`` land."""
     os.makedirs(scratch, exist_ok=True)
-    shutil.copy(os.path.join(src, "devices.parquet"), os.path.join(scratch, "devices.parquet"))
+    devices = os.path.join(scratch, "devices.parquet")
+    if not os.path.exists(devices):
+        shutil.copyfile(os.path.join(src, "devices.parquet"), devices)
     staged = os.path.join(scratch, "_staged")
     if not os.path.exists(staged):
         (spark.read.parquet(os.path.join(src, "uplinks.parquet"))
@@ -65,7 +67,7 @@ def _landing(spark, src, scratch, parts):
         part_dir = os.path.join(staged, f"_part={p}")
         for f in os.listdir(part_dir):
             if f.endswith(".parquet"):
-                shutil.copy(os.path.join(part_dir, f), os.path.join(target, f"p{p}-{f}"))
+                shutil.copyfile(os.path.join(part_dir, f), os.path.join(target, f"p{p}-{f}"))
     return scratch
 
 
