@@ -19,7 +19,7 @@ from roomair.llm.common import running_total
 from roomair.llm.tokens import encoder
 
 #: Lengths per slice of the suffix sums.
-SLICE = 1024
+SLICE = 64
 
 
 def length_histogram(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
