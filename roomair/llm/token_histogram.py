@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomair.llm.common import running_total
+from roomair.llm.common import running_total, stored
 from roomair.llm.tokens import encoder
 
 #: Lengths per slice of the suffix sums.
@@ -33,8 +33,9 @@ def length_histogram(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
                 [pa.array(list(lengths), pa.int64()), pa.array(list(lengths.values()), pa.int64())],
                 ["length", "n"])
 
-    return (docs.select("text").mapInArrow(count, "length long, n long")
-            .groupBy("length").agg(F.sum("n").alias("n_docs")))
+    # Written once: the suffix sums read the histogram several times.
+    return stored(docs.select("text").mapInArrow(count, "length long, n long")
+                  .groupBy("length").agg(F.sum("n").alias("n_docs")), "length-histogram")
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
