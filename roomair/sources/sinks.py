@@ -3,6 +3,8 @@ tables, and an upsert log for keyed streaming results."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +28,40 @@ def overwrite_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_upsert_log(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch of keyed updates to its own ``_batch=<id>`` folder.
+#: Every so many micro-batches the log starts over from the full current state.
+COMPACT_EVERY = 20
+
+
+def write_upserts(rows: DataFrame, batch_id: int, folder: str, keys: Sequence[str],
+                  compact_every: int = COMPACT_EVERY) -> None:
+    """Write one micro-batch of keyed updates to ``folder/log/_batch=<id>``.
 
-    Replaying a batch after a restart overwrites the same folder, so the log
-    never holds a batch twice; an empty batch still leaves a file with the
-    schema, so the log can always be read.
+    A row with a true ``_deleted`` removes its key.  Every ``compact_every``
+    batches the folder also takes over the current row of all other keys, and an
+    entry in ``folder/starts`` then lets readers skip what is older.  The entry
+    follows the complete write, so a crash in between leaves a readable log, and
+    a replayed batch overwrites its own folders with the same rows.
     """
-    batch.write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
+    spark, batch_id = rows.sparkSession, int(batch_id)
+    full = batch_id % compact_every == 0
+    if full and batch_id > 0:
+        rows = rows.checkpoint(eager=True)
+        kept = read_upserts(spark, folder, keys, before=batch_id).join(rows.select(*keys), list(keys), "left_anti")
+        rows = rows.unionByName(kept, allowMissingColumns=True)
+    rows.write.mode("overwrite").parquet(f"{folder}/log/_batch={batch_id}")
+    if full:
+        (spark.range(1).select(F.lit(batch_id).cast("long").alias("start"))
+         .write.mode("overwrite").parquet(f"{folder}/starts/_batch={batch_id}"))
+
+
+def read_upserts(spark: SparkSession, folder: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The current row of every key, or the one before micro-batch ``before``."""
+    starts = spark.read.schema("start long").parquet(f"{folder}/starts")
+    log = spark.read.parquet(f"{folder}/log")
+    if before is not None:
+        starts, log = starts.where(F.col("start") < before), log.where(F.col("_batch") < before)
+    start = starts.agg(F.max("start")).first()[0]
+    return latest_by_key(log.where(F.col("_batch") >= F.lit(start or 0)), list(keys))
 
 
 def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,5 +70,5 @@ def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:
     cols = [c for c in log.columns if c not in ("_batch", "_deleted")]
     ranked = log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     if "_deleted" in log.columns:
-        ranked = ranked.where(~F.col("_deleted"))
+        ranked = ranked.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     return ranked.select(*cols)

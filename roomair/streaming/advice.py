@@ -33,7 +33,7 @@ from roomair.functions.time import utc_hour, wall_clock
 from roomair.operators import advice_log as log_ops
 from roomair.operators import outcomes as out_ops
 from roomair.sources import schemas
-from roomair.sources.sinks import write_upsert_log
+from roomair.sources.sinks import read_upserts, write_upserts
 
 SOURCES = {
     "click": schemas.ADVICE_CLICKS,
@@ -158,7 +158,7 @@ def active_prediction_batch(folder: str):
         land(batch, batch_id, folder)
         buckets = touched_buckets(batch)
         rows = periods_for(spark, folder, buckets, batch.schema).select(*PERIOD_COLUMNS)
-        write_upsert_log(rows, batch_id, f"{folder}/log")
+        write_upserts(rows, batch_id, folder, ["prediction_id"])
     return body
 
 
@@ -241,5 +241,18 @@ def outcomes_batch(folder: str, wait_minutes: int = 10):
             .withColumn("_deleted", F.lit(False))
         gone = (affected.join(rows.select("click_id"), "click_id", "left_anti")
                 .withColumn("_deleted", F.lit(True)))
-        write_upsert_log(rows.unionByName(gone, allowMissingColumns=True), batch_id, f"{folder}/log")
+        write_upserts(rows.unionByName(gone, allowMissingColumns=True), batch_id, folder, ["click_id"])
     return body
+
+
+def read_outcomes(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
+                  wait_minutes: int = 10) -> DataFrame:
+    """Outcomes of the clicks whose wait for readings is over at ``as_of`` (by default, now).
+
+    The log below ``folder`` revises an outcome with each reading that comes in
+    meanwhile.  It stays hidden until the wait is over, and then shows without
+    any further input.
+    """
+    now = F.current_timestamp() if as_of is None else F.lit(as_of)
+    over = F.col("clicked_ts") + F.expr(f"INTERVAL {wait_minutes} MINUTES") <= now
+    return read_upserts(spark, folder, ["click_id"]).where(over)

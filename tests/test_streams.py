@@ -219,7 +219,58 @@ def test_outcome_stream_anchor_on_the_previous_day(spark, scratch_dir):
     assert (r["current_co2"], r["future_co2"], round(r["co2_change"], 6)) == (1200.0, 900.0, -25.0)
 
 
-def test_tick_stream_with_a_lateness_limit(spark, sf_small, scratch_dir):
-    # a limit longer than any delay in the table keeps every reading
-    got = streams.stream_tick_features(spark, sf_small, os.path.join(scratch_dir, "t"), late_limit="30 days")
-    assert rows_of(got) == rows_of(live.tick_features(spark, sf_small))
+def test_outcome_shows_once_its_wait_is_over(spark, scratch_dir):
+    import datetime as dt
+
+    from roomair.sources import schemas
+    utc = dt.timezone.utc
+    tables = {  # made up for this test
+        "prediction_log": [("p1", "R1", dt.datetime(2024, 1, 10, 9, 0, tzinfo=utc), 1, 4.0, "v1",
+                            1200.0, 22.0, 40.0, 100.0, 5.0)],
+        "prediction_clears": [],
+        "advice_clicks": [(1, "R1", dt.datetime(2024, 1, 10, 9, 5, tzinfo=utc))],
+        "stored_readings": [(1, dt.datetime(2024, 1, 10, 10, 5), 1200.0, 22.0, 40.0, "R1"),
+                            (2, dt.datetime(2024, 1, 10, 10, 10), 900.0, 21.0, 45.0, "R1")]}
+    for name, rows in tables.items():
+        (spark.createDataFrame(rows, schemas.TABLES[name]).coalesce(1)
+         .write.parquet(os.path.join(scratch_dir, f"{name}.parquet")))
+    folder = os.path.join(scratch_dir, "outcomes")
+    early, due = (dt.datetime(2024, 1, 10, 9, m, s, tzinfo=utc) for m, s in ((14, 59), (15, 0)))
+    assert streams.stream_outcomes(spark, scratch_dir, folder, as_of=early).collect() == []
+    # nothing new has landed since
+    got = streams.stream_outcomes(spark, scratch_dir, folder, as_of=due).collect()
+    assert [(r["click_id"], r["current_co2"], r["future_co2"]) for r in got] == [(1, 1200.0, 900.0)]
+
+
+def test_upserts_stay_right_when_compacted_and_replayed(spark, scratch_dir):
+    import random
+
+    from roomair.sources.sinks import read_upserts, write_upserts
+    rng, state, before = random.Random(5), {}, {}
+    for batch_id in range(8):
+        changed = {k: (batch_id, rng.random() < 0.3) for k in rng.sample(range(12), 4)}
+        rows = spark.createDataFrame([(k, v, gone) for k, (v, gone) in changed.items()],
+                                     "k int, v int, _deleted boolean")
+        for _ in range(2 if batch_id in (3, 4) else 1):  # a restart runs a batch again
+            write_upserts(rows, batch_id, scratch_dir, ["k"], compact_every=3)
+        before = dict(state)
+        state |= {k: v for k, (v, gone) in changed.items() if not gone}
+        state = {k: v for k, v in state.items() if not (k in changed and changed[k][1])}
+        assert dict(map(tuple, read_upserts(spark, scratch_dir, ["k"]).collect())) == state
+    assert dict(map(tuple, read_upserts(spark, scratch_dir, ["k"], before=7).collect())) == before
+
+
+def test_live_recommendations_after_a_restart(spark, sf_small, sf_mid, scratch_dir):
+    from roomair.plans import models
+    from roomair.plans.live import tick_features
+    models.window_classifier(spark, sf_mid)
+    models.duration_regressor(spark, sf_mid)
+    saved = [f"{models.model_folder(spark, sf_mid)}/{name}" for name in ("Logistic_Regression", "Random_Forest")]
+    landing = _landing(spark, sf_small, scratch_dir, [1, 2])
+    folder = os.path.join(scratch_dir, "advice")
+    streams.live_recommendation_stream(spark, landing, *saved, folder)
+    _landing(spark, sf_small, scratch_dir, [0, 3])
+    got = streams.live_recommendation_stream(spark, landing, *saved, folder)
+    from pyspark.ml import PipelineModel
+    want = models.score_ticks(tick_features(spark, sf_small), *map(PipelineModel.load, saved))
+    assert rows_of(got) == rows_of(want)
