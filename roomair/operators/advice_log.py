@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from roomair.config import DECISION_CLOSE, DECISION_OPEN
 from roomair.functions.time import utc_hour
 
+
 def one_hour():
     return F.expr("INTERVAL 1 HOUR")
+
+
 FEATURES = ("co2", "temperature", "humidity", "tvoc", "ambient_temp")
 
 
@@ -35,10 +38,10 @@ def distinct_log(log: DataFrame) -> DataFrame:
 
 def _with_boundary_copies(df: DataFrame, ts: str) -> DataFrame:
     """Bucket rows by UTC hour; rows exactly on the hour also go to the previous bucket."""
-    own = df.withColumn("bucket", utc_hour(F.col(ts))).withColumn("is_copy", F.lit(False))
-    edge = (df.where(F.col(ts) == utc_hour(F.col(ts)))
-            .withColumn("bucket", F.col(ts) - one_hour()).withColumn("is_copy", F.lit(True)))
-    return own.unionByName(edge)
+    hour = utc_hour(F.col(ts))
+    own = F.struct(hour.alias("bucket"), F.lit(False).alias("is_copy"))
+    copy = F.struct((hour - one_hour()).alias("bucket"), F.lit(True).alias("is_copy"))
+    return df.select("*", F.inline(F.when(F.col(ts) == hour, F.array(own, copy)).otherwise(F.array(own))))
 
 
 def active_periods(log: DataFrame, clears: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from roomair.config import METRICS, ChartGuides, StatusBands
 from roomair.functions import rules
 from roomair.functions.numeric import round2
 from roomair.functions.time import utc_hour
+from roomair.session import shared_root
 
 
 def recency(*cols: str) -> Column:
@@ -51,13 +52,16 @@ def dashboard(readings: DataFrame, rooms: DataFrame, as_of: Column | None = None
     ``rooms`` lists the rooms to show; a room without readings shows nulls,
     which are banded red and raise no alert.  Without ``as_of`` the newest
     reading sets the time: every reading is at or before it, so the answer
-    is the per-(room, hour) latest values of the newest hour, found from that
-    small aggregate in one pass over the readings.
+    is the latest values of the newest hour.  One pass over the readings keeps
+    each room's newest hour, and the answer comes from that small table.
     """
     if as_of is None:
+        shared_root(readings.sparkSession)
         per_hour = latest_per_hour(readings, with_minute=True)
-        newest = per_hour.agg(F.max("hour_ts")).scalar()
-        latest = per_hour.where(F.col("hour_ts") == newest).drop("hour_ts", "latest_event_ts")
+        per_room = (per_hour.groupBy("room").agg(F.max_by(F.struct(*per_hour.columns[1:]), "hour_ts").alias("_h"))
+                    .select("room", "_h.*").checkpoint(eager=True))
+        newest = per_room.agg(F.max("hour_ts")).scalar()
+        latest = per_room.where(F.col("hour_ts") == newest).drop("hour_ts", "latest_event_ts")
     else:
         window = readings.where((F.col("event_ts") >= utc_hour(as_of)) & (F.col("event_ts") <= as_of))
         latest = (window.groupBy("room")

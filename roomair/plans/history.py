@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from roomair.operators import history as hist
-from roomair.session import shared_root, use_utc
+from roomair.session import run_folder, shared_root, use_utc
 from roomair.sources import exports
 from roomair.sources.sinks import overwrite_and_read
 from roomair.sources.tables import read_table
@@ -51,19 +51,25 @@ def join_tvoc(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.attach_tvoc(join_hourly_weather(spark, data_dir), read_wide_export(spark, data_dir))
 
 
+def _written(df: DataFrame, step: str) -> DataFrame:
+    """``df`` written and read back, because the next steps read it several times."""
+    return overwrite_and_read(df.sparkSession, df, run_folder(df.sparkSession, step))
+
+
 def tvoc_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing TVOC filled from the room's nearest earlier, else later, value."""
-    return hist.fill_tvoc(join_tvoc(spark, data_dir))
+    return hist.fill_tvoc(_written(join_tvoc(spark, data_dir), "merged_history"))
 
 
 def replace_outliers_with_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible outdoor temperatures replaced by the room's median."""
-    return hist.replace_outliers(tvoc_gap_fill(spark, data_dir))
+    merged = _written(join_tvoc(spark, data_dir), "merged_history")
+    return hist.replace_outliers(hist.fill_tvoc(merged), known=merged)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled training rows as a lazy plan (not yet written)."""
-    return hist.label_training_rows(replace_outliers_with_median(spark, data_dir))
+    """The labelled training rows, not yet in the training table."""
+    return hist.label_training_rows(_written(replace_outliers_with_median(spark, data_dir), "repaired_history"))
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
