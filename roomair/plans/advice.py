@@ -12,7 +12,7 @@ from roomair.functions.time import wall_clock
 from roomair.operators import advice_log as log_ops
 from roomair.operators import outcomes as out_ops
 from roomair.plans.monitoring import dashboard_status
-from roomair.session import use_utc
+from roomair.session import shared_root, use_utc
 from roomair.sources.tables import read_table
 
 ACTIVE_COLUMNS = ("prediction_id", "room", "open_class", "duration_min", "active_from",
@@ -123,6 +123,28 @@ def advice_followup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("followup_rate", F.col("n_followed") / F.col("n_advice")))
 
 
+def advice_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and decision: how the air changed after advice that was followed, and after advice that was not.
+
+    Followed advice counts from its first click, other advice from when it was shown.
+    """
+    followed = (_clicks_with_advice(spark, data_dir).where(F.col("advice").isNotNull())
+                .groupBy(F.col("advice.prediction_id").alias("prediction_id")).agg(F.min("clicked_ts").alias("_first")))
+    shared_root(spark)
+    shown = (_periods(spark, data_dir).where(F.col("open_class").isNotNull()).join(followed, "prediction_id", "left")
+             .select(F.col("prediction_id").alias("click_id"), "room", "room_key", "open_class",
+                     F.coalesce("_first", "active_from").alias("clicked_ts"),
+                     F.col("_first").isNotNull().alias("followed"))
+             .checkpoint(eager=True))
+    changes = [f"{m}_change" for m in out_ops.VALUE_OF]
+    outcomes = (out_ops.airing_outcomes(shown.drop("followed"), read_table(spark, data_dir, "stored_readings"))
+                .select("click_id", *changes, F.lit(1).alias("_outcome")))
+    return (shown.join(outcomes, "click_id", "left")
+            .groupBy("room", log_ops.decision(F.col("open_class")).alias("decision"), "followed")
+            .agg(F.count(F.lit(1)).alias("n_advice"), F.count("_outcome").alias("n_outcomes"),
+                 *[F.avg(c).alias(f"mean_{c}") for c in changes]))
+
+
 def room_overview(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The start page of every room at ``as_of`` (UTC): latest values, their range positions, current advice."""
     at = F.lit(as_of).cast("timestamp")
@@ -234,8 +256,8 @@ SELECT m.room, v.model_version, count(*) AS n_answers,
 FROM m JOIN v USING (prediction_id) GROUP BY m.room, v.model_version
 """
 
-AIRING_OUTCOMES_SQL = """
-WITH att AS (""" + ATTACH_LATEST_PREDICTION_SQL + """),
+#: From the moments in ``att`` to their outcomes.
+_OUTCOME_STEPS = """
 c AS (SELECT click_id, room, clicked_ts, open_class,
              CAST(timezone('Europe/Berlin', clicked_ts) AS TIMESTAMP) AS c FROM att),
 r AS (SELECT upper(trim(classroom_number)) AS rk, timestamp AS ts, co2_values, temperature, humidity
@@ -290,6 +312,26 @@ SELECT click_id, room, clicked_ts,
 FROM ch
 """
 
+AIRING_OUTCOMES_SQL = "WITH att AS (" + ATTACH_LATEST_PREDICTION_SQL + ")," + _OUTCOME_STEPS
+
+ADVICE_EFFECT_SQL = """
+WITH a AS (""" + ACTIVE_PREDICTION_SQL + """),
+clicks AS (SELECT upper(trim(room)) AS rk, clicked_ts FROM advice_clicks WHERE room IS NOT NULL),
+shown AS (
+  SELECT prediction_id, any_value(a.room) AS room, any_value(open_class) AS open_class,
+         any_value(active_from) AS active_from, min(clicked_ts) AS first_click
+  FROM a LEFT JOIN clicks ON rk = upper(trim(a.room)) AND active_from <= clicked_ts AND clicked_ts < active_until
+  WHERE open_class IS NOT NULL GROUP BY prediction_id),
+o AS (
+  WITH att AS (SELECT prediction_id AS click_id, upper(trim(room)) AS room,
+                      coalesce(first_click, active_from) AS clicked_ts, open_class FROM shown),""" + _OUTCOME_STEPS + """)
+SELECT shown.room, CASE WHEN open_class = 1 THEN 'Fenster öffnen' ELSE 'Fenster schließen' END AS decision,
+  first_click IS NOT NULL AS followed, count(*) AS n_advice, count(o.click_id) AS n_outcomes,
+  avg(co2_change) AS mean_co2_change, avg(temperature_change) AS mean_temperature_change,
+  avg(humidity_change) AS mean_humidity_change
+FROM shown LEFT JOIN o ON o.click_id = shown.prediction_id GROUP BY ALL
+"""
+
 OUTCOME_LEADERBOARD_SQL = """
 WITH o AS (""" + AIRING_OUTCOMES_SQL + """)
 SELECT room, decision, count(*) AS n_outcomes,
@@ -340,6 +382,7 @@ SQL_CHECKED = {
     "feedback_records": (feedback_records, FEEDBACK_RECORDS_SQL),
     "airing_outcomes": (airing_outcomes, AIRING_OUTCOMES_SQL),
     "outcome_leaderboard": (outcome_leaderboard, OUTCOME_LEADERBOARD_SQL),
+    "advice_effect": (advice_effect, ADVICE_EFFECT_SQL),
     "active_prediction": (active_prediction, ACTIVE_PREDICTION_SQL),
     "attach_latest_prediction": (attach_latest_prediction, ATTACH_LATEST_PREDICTION_SQL),
     "feedback_agreement": (feedback_agreement, FEEDBACK_AGREEMENT_SQL),

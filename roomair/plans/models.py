@@ -9,16 +9,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.config import ModelSpec
-from roomair.functions.time import wall_clock
+from roomair.config import METRICS, ModelSpec
+from roomair.functions.time import calendar_columns, wall_clock
 from roomair.operators import features as feat
 from roomair.operators import models as mdl
 from roomair.operators import splits
+from roomair.operators.advice_log import distinct_log
 from roomair.operators.smote import smote as smote_rows
+from roomair.plans.advice import feedback_records
 from roomair.plans.history import (BUILD_TRAINING_TABLE_SQL, COMFORT_LABELS_SQL, HISTORY_TABLES,
                                    build_training_table, comfort_labels)
 from roomair.plans.live import tick_features
-from roomair.session import shared_root
+from roomair.session import shared_root, use_utc
+from roomair.sources.tables import read_table
 
 SPEC = ModelSpec()
 Z_COLUMNS = [f"z_{c}" for c in SPEC.lr_features]
@@ -74,26 +77,50 @@ def _save(model: PipelineModel, folder: str, name: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/{name}")
 
 
-def window_classifier(spark: SparkSession, data_dir: str,
-                      table: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Fit and save the window classifier on ``table`` (default: a new training table)."""
+def window_classifier(spark: SparkSession, data_dir: str, table: DataFrame | None = None,
+                      more: DataFrame | None = None,
+                      name: str = "Logistic_Regression") -> tuple[PipelineModel, DataFrame]:
+    """Fit and save the window classifier on ``table`` (default: a new training table).
+
+    The rows of ``more`` join the training part.
+    """
     table = build_training_table(spark, data_dir) if table is None else table
     # the fit reads the training part several times: materialise the split once
     split = splits.random_split(table, SPEC.classifier_test_share, SPEC.classifier_seed,
                                 strata="open_window").checkpoint(eager=True)
-    model = mdl.fit_window_classifier(split.where(~F.col("is_test")))
-    return _save(model, model_folder(spark, data_dir), "Logistic_Regression"), split.where(F.col("is_test"))
+    train = split.where(~F.col("is_test"))
+    if more is not None:
+        train = train.unionByName(more, allowMissingColumns=True)
+    model = mdl.fit_window_classifier(train)
+    return _save(model, model_folder(spark, data_dir), name), split.where(F.col("is_test"))
 
 
-def train_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the window classifier (saved as 'Logistic_Regression')."""
-    model, test = window_classifier(spark, data_dir)
+def _held_out_classes(model: PipelineModel, test: DataFrame) -> DataFrame:
     scored = model.transform(test)
     cls, prob = mdl.class_and_probability(scored)
     return scored.select("room", "timestamp", "open_window", cls.alias("predicted_class"),
                          prob.alias("probability"))
 
 
+def train_window_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the window classifier (saved as 'Logistic_Regression')."""
+    return _held_out_classes(*window_classifier(spark, data_dir))
+
+
+def retrain_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the window classifier after users' corrected labels joined its training rows.
+
+    Answers carry no TVOC value; it is imputed like any missing one.  The model is
+    saved as 'Logistic_Regression_Feedback', beside the one without feedback.
+    """
+    answers = feedback_records(spark, data_dir)
+    rows = answers.select("timestamp", "co2", "temperature", "humidity",
+                          F.col("outdoor_temperature").alias("ambient_temp"),
+                          F.col("accurate_prediction").alias("open_window")).withColumns(
+        calendar_columns(F.col("timestamp"))).checkpoint(eager=True)
+    return _held_out_classes(*window_classifier(spark, data_dir, more=rows, name="Logistic_Regression_Feedback"))
+
+
 def duration_regressor(spark: SparkSession, data_dir: str,
                        table: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit and save the airing-duration model on ``table`` (default: a new training table)."""
@@ -120,6 +147,47 @@ def train_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("prediction").cast("int").alias("predicted_class"))
 
 
+def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the training table, fit and save both live models, and measure each on its held-out rows."""
+    table = build_training_table(spark, data_dir)
+    n_rows = table.count()
+    classes = _held_out_classes(*window_classifier(spark, data_dir, table))
+    regressor, test = duration_regressor(spark, data_dir, table)
+    hit = (F.col("predicted_class") == F.col("open_window")).cast("double")
+    recalls = [F.avg(F.when(F.col("open_window") == c, hit)) for c in (0, 1)]
+    error = F.avg((F.col("prediction") - F.col("duration_open")) ** 2)
+    n_test, none = F.count(F.lit(1)), F.lit(None).cast("double")
+
+    def measured(rows: DataFrame, model: str, *measures) -> DataFrame:
+        names = ("accuracy", "balanced_accuracy", "rmse", "r2")
+        return rows.agg((F.lit(n_rows) - n_test).alias("n_train"), n_test.alias("n_test"),
+                        *[m.alias(name) for name, m in zip(names, measures)]).select(
+            F.lit(model).alias("model"), "n_train", "n_test", *names)
+
+    return measured(classes, "Logistic_Regression", F.avg(hit), (recalls[0] + recalls[1]) / 2, none, none).unionByName(
+        measured(regressor.transform(test), "Random_Forest", none, none, F.sqrt(error),
+                 1 - error / F.nullif(F.var_pop("duration_open"), F.lit(0.0))))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and metric: how far the scored values lie from those the models are trained on."""
+    use_utc(spark)
+
+    def moments(rows: DataFrame, prefix: str, *keys: str) -> DataFrame:
+        values = rows.select(*keys, F.inline(F.array(*[
+            F.struct(F.lit(m).alias("feature"), F.when(~F.isnan(m), F.col(m)).alias("value")) for m in METRICS])))
+        return values.groupBy(*keys, "feature").agg(
+            F.count("value").alias(f"n_{prefix}"), F.avg("value").alias(f"{prefix}_mean"),
+            F.stddev_pop("value").alias(f"{prefix}_sd"))
+
+    live = moments(distinct_log(read_table(spark, data_dir, "prediction_log")), "live", "model_version")
+    train = moments(build_training_table(spark, data_dir), "train")
+    shift = (F.col("live_mean") - F.col("train_mean")) / F.nullif("train_sd", F.lit(0.0))
+    return live.join(train, "feature", "left").select(
+        "model_version", "feature", F.coalesce("n_train", F.lit(0)).alias("n_train"), "train_mean", "train_sd",
+        "n_live", "live_mean", "live_sd", shift.alias("mean_shift"))
+
+
 def score_ticks(ticks: DataFrame, classifier: PipelineModel, regressor: PipelineModel) -> DataFrame:
     """Class and airing minutes for each room and tick, with a replay-stable id."""
     classified = classifier.transform(ticks).select(
@@ -183,6 +251,20 @@ SELECT room, timestamp,
 FROM t
 """
 
+FEATURE_DRIFT_SQL = """
+WITH t AS (""" + BUILD_TRAINING_TABLE_SQL + """),
+p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log),
+train AS (""" + " UNION ALL ".join(f"SELECT '{m}' AS feature, {m} AS v FROM t" for m in METRICS) + """),
+live AS (""" + " UNION ALL ".join(f"SELECT model_version, '{m}' AS feature, {m} AS v FROM p" for m in METRICS) + """),
+a AS (SELECT feature, count(v) AS n_train, avg(v) AS train_mean, stddev_pop(v) AS train_sd
+      FROM train WHERE NOT isnan(v) GROUP BY feature),
+b AS (SELECT model_version, feature, count(v) AS n_live, avg(v) AS live_mean, stddev_pop(v) AS live_sd
+      FROM (SELECT model_version, feature, CASE WHEN NOT isnan(v) THEN v END AS v FROM live) GROUP BY ALL)
+SELECT model_version, b.feature, coalesce(n_train, 0) AS n_train, train_mean, train_sd, n_live, live_mean, live_sd,
+  (live_mean - train_mean) / nullif(train_sd, 0) AS mean_shift
+FROM b LEFT JOIN a ON a.feature = b.feature
+"""
+
 #: job name -> (job, SQL stating its result)
 SQL_CHECKED = {
     "assemble_features": (assemble_features, ASSEMBLE_FEATURES_SQL),

@@ -222,3 +222,38 @@ def test_preparation_matches_sql(spark, sf_mid, odd_dir, name):
     job, sql = models.SQL_CHECKED[name]
     for d in (sf_mid, odd_dir):
         assert rows_of(job(spark, d)) == duck_rows(d, sql, models.HISTORY_TABLES)
+
+
+def test_feature_drift_matches_sql(spark, sf_mid, odd_dir):
+    from tests.helpers import duck_rows
+    for d in (sf_mid, odd_dir):
+        want = duck_rows(d, models.FEATURE_DRIFT_SQL, [*models.HISTORY_TABLES, "prediction_log"], places=5)
+        assert rows_of(models.feature_drift(spark, d), places=5) == want and want
+
+
+def _balanced_accuracy(rows):
+    hits = collections.defaultdict(list)
+    for r in rows:
+        hits[r.open_window].append(r.predicted_class == r.open_window)
+    return statistics.fmean(statistics.fmean(h) for h in hits.values())
+
+
+def test_training_run_reports_the_held_out_rows(spark, sf_mid):
+    report = {r.model: r for r in models.training_run(spark, sf_mid).collect()}
+    window, duration = report["Logistic_Regression"], report["Random_Forest"]
+    n_rows = history.build_training_table(spark, sf_mid).count()
+    assert window.n_train + window.n_test == duration.n_train + duration.n_test == n_rows
+    assert abs(window.balanced_accuracy - _balanced_accuracy(models.train_window_classifier(spark, sf_mid).collect())) < 1e-9
+    pairs = [(r.duration_open, r.predicted) for r in models.train_duration_regressor(spark, sf_mid).collect()]
+    error = statistics.fmean((a - b) ** 2 for a, b in pairs)
+    assert abs(duration.rmse ** 2 - error) < 1e-9
+    assert abs(duration.r2 - (1 - error / statistics.pvariance([a for a, _ in pairs]))) < 1e-9
+    assert window.balanced_accuracy >= 0.7 and duration.r2 >= 0.9
+
+
+def test_feedback_only_joins_the_training_part(spark, sf_mid):
+    plain = models.train_window_classifier(spark, sf_mid)
+    held_out = rows_of(plain.select("room", "timestamp", "open_window"))
+    retrained = models.retrain_with_feedback(spark, sf_mid)
+    assert rows_of(retrained.select("room", "timestamp", "open_window")) == held_out
+    assert _balanced_accuracy(retrained.collect()) >= 0.7

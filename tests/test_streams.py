@@ -274,3 +274,13 @@ def test_live_recommendations_after_a_restart(spark, sf_small, sf_mid, scratch_d
     from pyspark.ml import PipelineModel
     want = models.score_ticks(tick_features(spark, sf_small), *map(PipelineModel.load, saved))
     assert rows_of(got) == rows_of(want)
+
+
+def test_alert_episodes_in_scrambled_landings(spark, sf_mid, odd_dir, scratch_dir):
+    from tests.helpers import duck_rows
+    want = duck_rows(odd_dir, streams.ALERT_EPISODES_SQL, ["stored_readings"])
+    assert rows_of(streams.stream_alert_episodes(spark, odd_dir)) == want and want
+    for part in (2, 0, 1):
+        _land_tables(spark, sf_mid, scratch_dir, ["stored_readings"], {"stored_readings": [part]})
+        got = streams.stream_alert_episodes(spark, scratch_dir, os.path.join(scratch_dir, "episodes"))
+    assert rows_of(got) == duck_rows(sf_mid, streams.ALERT_EPISODES_SQL, ["stored_readings"])
