@@ -16,31 +16,42 @@ from roomair.llm.common import stored
 LINES = 3
 
 
+def _version(text: str) -> Column:
+    return F.hash(text).cast("long")
+
+
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, h1, h2``: the windows with a word in them, by their first line (from 0)."""
-    lines = docs.where(F.col("text").contains("\n")).select("doc_id", F.split("text", "\n").alias("lines"))
+    """``doc_id, place, h1, h2``: the windows with a word in them.
+
+    ``place`` is the window's first line (from 0) after 32 bits of the text's hash,
+    which tell texts apart that share a ``doc_id``.
+    """
+    lines = docs.where(F.col("text").contains("\n")).select(
+        "doc_id", _version("text").alias("version"), F.split("text", "\n").alias("lines"))
     each = lines.where(F.size("lines") >= LINES).select(
-        "doc_id", F.posexplode(F.slice(F.arrays_zip(
+        "doc_id", "version", F.posexplode(F.slice(F.arrays_zip(
             F.col("lines").alias("a"), F.slice("lines", 2, F.size("lines")).alias("b"),
             F.slice("lines", 3, F.size("lines")).alias("c")), 1, F.size("lines") - (LINES - 1))).alias("line", "w"))
     return each.where(F.concat("w.a", "w.b", "w.c").rlike(r"[^\x20\x09-\x0D]")).select(
-        "doc_id", "line", F.xxhash64("w.a", "w.b", "w.c").alias("h1"),
+        "doc_id", (F.shiftleft("version", 32) + F.col("line")).alias("place"), F.xxhash64("w.a", "w.b", "w.c").alias("h1"),
         F.xxhash64("w.c", "w.b", "w.a").alias("h2"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id, runs``: per document the merged runs (``first, last``) of lines that occurred before."""
+    """``doc_id, version, runs``: per text the merged runs (``first, last``) of lines that occurred before."""
     windows = line_windows(docs)
     repeated = stored(windows.groupBy("h1", "h2").agg(F.count("*").alias("n"),
-                                                      F.min(F.struct("doc_id", "line")).alias("first"))
+                                                      F.min(F.struct("doc_id", "place")).alias("first"))
                       .where("n > 1").select("h1", "h2", "first"), "repeated-windows")
-    later = (windows.join(repeated, ["h1", "h2"]).where(F.struct("doc_id", "line") > F.col("first"))
-             .select("doc_id", "line").distinct())
-    ordered = Window.partitionBy("doc_id").orderBy("line")
-    gap = F.coalesce(F.col("line") > F.lag("line").over(ordered) + LINES, F.lit(True))
+    later = (windows.join(repeated, ["h1", "h2"]).where(F.struct("doc_id", "place") > F.col("first"))
+             .select("doc_id", "place").distinct())
+    ordered = Window.partitionBy("doc_id").orderBy("place")
+    gap = F.coalesce(F.col("place") > F.lag("place").over(ordered) + LINES, F.lit(True))
     runs = (later.withColumn("opens", gap.cast("int")).withColumn("run", F.sum("opens").over(ordered))
-            .groupBy("doc_id", "run").agg(F.min("line").alias("first"), (F.max("line") + LINES - 1).alias("last")))
-    return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+            .groupBy("doc_id", "run").agg(F.min("place").alias("first"), (F.max("place") + LINES - 1).alias("last"))
+            .withColumn("version", F.shiftright("first", 32)))
+    lines = [(F.col(c) - F.shiftleft("version", 32)).cast("int").alias(c) for c in ("first", "last")]
+    return runs.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct(*lines))).alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -48,12 +59,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Texts of fewer than three lines have no window and stay, like null and empty
     ones.  Windows of blank lines alone don't count.  A document that is an exact
-    copy of an earlier one is left with an empty text.  A column that is already
-    called ``removed_lines`` is replaced.
+    copy of an earlier one is left with an empty text; rows repeated whole, with
+    their ``doc_id``, are one document and stay alike.  A missing ``doc_id`` comes
+    before all others.  A column that is already called ``removed_lines`` is replaced.
     """
     docs = docs.drop("removed_lines")
-    runs = repeated_runs(docs).select(F.col("doc_id").alias("_doc"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, F.col("doc_id") == F.col("_doc"), "left").withColumn(
+    runs = repeated_runs(docs).select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"),
+                                      F.col("runs").alias("_runs"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (_version("text") == F.col("_version"))
+    joined = docs.join(runs, same, "left").withColumn(
         "_lines", F.when(F.col("_runs").isNotNull(), F.split("text", "\n")))
 
     def before(run: Column, i: Column) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomair.llm.common import GAP, SPACES, running_total, stored, word_count
@@ -79,13 +79,18 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
         "source string, source_no int, source_size long, target double")
 
 
+def _spot(seed: int) -> Column:
+    """Where a document lies in its source's order."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def draw_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: int = BLOCK_WORDS,
              shard_blocks: int = SHARD_BLOCKS, seed: int = 11) -> tuple[DataFrame, DataFrame]:
     """The documents' sizes with their sources' targets, and the drawn copies.
 
     ``docs`` needs ``doc_id, text, source``.  The first result has a row per
     document: ``doc_id, source, size, source_size, target``.  The second has a row
-    per document and pass that the mix takes words of: ``doc_id, pass, taken,
+    per document and pass that the mix takes words of: ``doc_id, spot, pass, taken,
     size, shard, place``; ``place`` is the local order in the shard.  Only the
     document at a source's last word is taken in part, so each source gives its
     target to the word.  Null and blank texts have size 0 and are not drawn; a null
@@ -94,7 +99,7 @@ def draw_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: i
     """
     spark = docs.sparkSession
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                               F.xxhash64(F.lit(seed), "doc_id").alias("spot")), "mix-sizes")
+                               _spot(seed).alias("spot")), "mix-sizes")
     targets = source_targets(sized, weights)
     sources = targets.orderBy("source_no").collect()
     blocks = [-(-round(s.target) // block_words) for s in sources]
@@ -119,32 +124,32 @@ def draw_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: i
              .withColumn("taken", F.least("size", F.round("target").cast("long") - F.col("at")))
              .where("taken > 0").withColumn("block", F.floor(F.col("at") / block_words))
              .join(dealt, ["source_no", "block"])
-             .select("doc_id", "source_no", "start", "size", "pass", "taken", "shard",
-                     F.xxhash64(F.lit(seed + 1), "doc_id", "pass").alias("place")))
+             .select("doc_id", "spot", "source_no", "start", "size", "pass", "taken", "shard",
+                     F.xxhash64(F.lit(seed + 1), "spot", "pass").alias("place")))
     return known.drop("spot"), drawn
 
 
 def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes."""
     known, drawn = draw_mix(docs, **options)
-    row = ["doc_id", "source_no", "start", "size"]
+    row = ["source_no", "start", "size"]  # only documents without words share these
     taken = drawn.groupBy(*row).agg(F.sum("taken").alias("taken"))
     return known.join(taken, row, "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 11, **options) -> DataFrame:
     """The mix itself: the drawn copies with the columns of ``docs``, shard by shard in shuffled order.
 
     A document at a source's last word keeps only the words that were taken.  Rows
-    that share a ``doc_id`` each get all draws of that id.
+    that share ``doc_id`` and text each get all draws of both.
     """
-    _, drawn = draw_mix(docs, **options)
-    picks = drawn.select(F.col("doc_id").alias("_doc"), F.col("taken").alias("_taken"), F.col("size").alias("_size"),
+    _, drawn = draw_mix(docs, seed=seed, **options)
+    picks = drawn.select(F.col("doc_id").alias("_doc"), F.col("spot").alias("_spot"), F.col("taken").alias("_taken"), F.col("size").alias("_size"),
                          F.col("shard").alias("_shard"), F.col("place").alias("_place"))
     body = F.ltrim(F.col("text"), F.lit(SPACES))
     rest = F.element_at(F.split(body, GAP, F.col("_taken").cast("int") + 1), -1)
     head = F.left(body, F.length(body) - F.length(rest))
-    return (docs.join(picks, F.col("doc_id") == F.col("_doc"))
+    return (docs.join(picks, F.col("doc_id").eqNullSafe(F.col("_doc")) & (_spot(seed) == F.col("_spot")))
             .withColumn("text", F.when(F.col("_taken") < F.col("_size"), head).otherwise(F.col("text")))
             .repartition("_shard").sortWithinPartitions("_shard", "_place").select(*docs.columns))

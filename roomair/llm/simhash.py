@@ -109,6 +109,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MO
 
 
 def first_of_each(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` without the near-duplicates: of each component the smallest ``doc_id`` stays."""
-    kept = near_duplicates(docs, shingle, most_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` without the near-duplicates: of each component the smallest ``doc_id`` stays.
+
+    Rows without a ``doc_id`` stay too.
+    """
+    kept = (near_duplicates(docs, shingle, most_bits).where("doc_id = component_id or doc_id is null")
+            .select(F.col("doc_id").alias("_doc")).distinct())
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select(*docs.columns)

@@ -318,3 +318,17 @@ def test_nearest_vectors(spark, none):
         want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
     assert {tuple(r) for r in got.collect()} == want
     assert nearest_vectors(none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).count() == 0
+
+
+def test_missing_and_shared_ids(spark):
+    """Different texts may share a doc_id or have none: each is cut, kept and drawn for itself."""
+    passage = "first line\nsecond line\nthird line"
+    rows = [(None, "an early copy\n" + passage), (None, "short but long enough to stand alone"), (4, passage + "\nend of four"),
+            (4, "nothing\nof this\nwas there\nbefore"), (5, "start\n" + passage), (5, "start\n" + passage)]
+    table = spark.createDataFrame([(i, text, "web") for i, text in rows], "doc_id long, text string, source string")
+    cut = sorted(r.text for r in line_windows.drop_repeated_lines(table).collect())
+    assert cut == sorted([rows[0][1], rows[1][1], "end of four", rows[3][1], "start", "start"])
+    apart = table.where("doc_id is null or doc_id = 4")
+    assert sorted(r.text for r in mixing.mixed_documents(apart).collect()) == sorted(r.text for r in apart.collect())
+    assert all(r.taken == r["size"] for r in mixing.mixed_sizes(table).collect())
+    assert simhash.first_of_each(table).where("doc_id is null").count() == 2
