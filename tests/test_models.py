@@ -189,7 +189,7 @@ def test_neighbours_with_crowded_cells(spark):
     rng = np.random.default_rng(5)
     crowd = rng.normal(scale=0.01, size=(300, 2))
     spread = rng.normal(scale=3.0, size=(60, 2))
-    pts = np.vstack([crowd, spread])
+    pts = np.vstack([crowd, spread, [[1e5, -1e5]]])  # the last point is far from all others
     df = spark.createDataFrame([(i, float(a), float(b), 1) for i, (a, b) in enumerate(pts)],
                                "_pid long, f1 double, f2 double, _mult long")
     got = {r["_pid"]: r["_nbrs"] for r in
