@@ -1,18 +1,17 @@
 """Mixture-controlled packing of documents into training sequences.
 
-Documents are dealt at random into groups of a few megabytes of text.  A group
-holds one queue per source and fills sequence after sequence by deficit
-round-robin: every sequence credits each source with its share of the tokens, and
-the source with the largest unserved credit puts in the next piece.  What a source
-was owed when a sequence was full stays on its account.  The accounts of a group
-start with what all earlier groups left behind, known from the documents' sizes, so
-the shares hold across groups although all are packed at the same time.
+Documents are dealt into groups of a few megabytes of text.  Each source's documents
+are laid out in random order and cut into equal parts, one per group, so every group
+holds the sources in the proportions of the whole table, up to a document.  A group
+holds one queue per source and fills every sequence to its proportions: a source puts
+in the tokens that it is due there, and the rest of a document that is cut goes on in
+the next sequence.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,36 +35,60 @@ def sequence_widths(left: int, width: int = WIDTH) -> list[int]:
                                        if left % width >> bit & 1]
 
 
-def fill_sequences(queues: list[list[int]], shares: np.ndarray, owed: np.ndarray,
-                   width: int = WIDTH) -> list[tuple[int, int, int, int, int, int, int]]:
-    """Deficit round-robin over ``queues``, lists of the documents' token counts.
+def source_parts(totals: list[int], width: int = WIDTH) -> Iterator[tuple[int, list[int]]]:
+    """For each sequence its length and the tokens that each source puts in, out of ``totals``.
+
+    Every source gets its share of the sequence; fractions of a token are carried over.
+    """
+    total = sum(totals)
+    shares, due = np.array(totals, dtype=np.int64), np.zeros(len(totals), dtype=np.int64)
+    for size in sequence_widths(total, width):
+        due += size * shares  # in fractions of a token, ``total`` to the whole
+        parts, left = [0] * len(totals), size
+        while left:
+            source = int(due.argmax())
+            part = min(max(1, int(due[source]) // total), left)
+            parts[source] += part
+            due[source] -= part * total
+            left -= part
+        yield size, parts
+
+
+def fill_sequences(queues: list[list[int]], width: int = WIDTH) -> list[tuple[int, int, int, int, int, int, int]]:
+    """Fill sequences from ``queues``, lists of the documents' token counts, to the queues' proportions.
 
     Gives a row per piece: queue, document, start in it, length, sequence, offset,
-    and the sequence's length.  ``shares`` are the sources' parts of a sequence,
-    ``owed`` the credit that they bring along.
+    and the sequence's length.
     """
-    heads = [deque(enumerate(lengths)) for lengths in queues]
-    served = [0] * len(queues)
-    credit, pieces = owed.astype(float).copy(), []
-    waiting = np.array([bool(q) for q in heads])
-    for sequence, size in enumerate(sequence_widths(sum(map(sum, queues)), width)):
-        credit += size * shares
+    document, served, pieces = [0] * len(queues), [0] * len(queues), []
+    for sequence, (size, parts) in enumerate(source_parts([sum(q) for q in queues], width)):
         at = 0
-        while at < size:
-            source = int(np.argmax(np.where(waiting, credit, -np.inf)))
-            document, length = heads[source][0]
-            part = min(length - served[source], size - at)
-            pieces.append((source, document, served[source], part, sequence, at, size))
-            at += part
-            credit[source] -= part
-            served[source] += part
-            if served[source] == length:
-                heads[source].popleft()
-                served[source] = 0
-                waiting[source] = bool(heads[source])
+        for source, left in enumerate(parts):
+            while left:
+                length = queues[source][document[source]]
+                part = min(length - served[source], left)
+                pieces.append((source, document[source], served[source], part, sequence, at, size))
+                at += part
+                left -= part
+                served[source] += part
+                if served[source] == length:
+                    document[source] += 1
+                    served[source] = 0
     return pieces
 
 
+def group_numbers(sizes: DataFrame, groups: int) -> DataFrame:
+    """``name, mixed, part``: the group of every document in ``sizes`` (``name, mixed, bytes``).
+
+    ``mixed`` orders the documents of the source ``name``; each group gets an equal part of its bytes.
+    """
+    slices = F.shiftright("mixed", 64 - groups.bit_length())
+    totals = stored(sizes.groupBy("name").agg(F.sum("bytes").alias("total")), "pack-totals")
+    middle = F.col("before") + F.col("bytes") / 2
+    return running_total(sizes, "name", slices, ["mixed"], "bytes", "before").join(totals, "name").select(
+        "name", "mixed", F.floor(middle / F.col("total") * groups).alias("part"))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str, width: int = WIDTH, group_bytes: int = GROUP_BYTES,
                    seed: int = 5) -> DataFrame:
     """Pack every token of ``docs`` (``doc_id, text, source``) into sequences of at most ``width``.
@@ -77,47 +100,33 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, width: int = WIDTH, grou
     only the ending id; a null source is a source; repeated rows are packed each for
     itself; an empty table gives no rows.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    mixed = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sizes = stored(docs.select(mixed.alias("mixed"), F.coalesce("source", F.lit("")).alias("source"),
-                               size.cast("long").alias("bytes")), "pack-sizes")
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    place = [F.coalesce("source", F.lit("")).alias("name"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("mixed")]
+    sizes = stored(docs.select(*place, size.alias("bytes")).groupBy("name", "mixed").agg(F.sum("bytes").alias("bytes")),
+                   "pack-sizes")
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    groups = max(1, -(-total // group_bytes))
-    part = F.pmod("mixed", F.lit(groups)).alias("part")
-
-    by_part = sizes.groupBy(part, "source").agg(F.sum("bytes").alias("bytes"))
-    slices = F.floor(F.col("part") / 1024)
-    accounts = running_total(by_part, "source", slices, ["part"], "bytes", "source_before")
-    before = running_total(by_part.groupBy("part").agg(F.sum("bytes").alias("all")).withColumn("one", F.lit(1)),
-                           "one", slices, ["part"], "all", "before").drop("one", "all")
-    shares = by_part.groupBy("source").agg((F.sum("bytes") / F.lit(max(total, 1))).alias("share"))
-    accounts = (accounts.join(before, "part").join(shares, "source")
-                .select("part", "source", "share",
-                        (F.col("share") * F.col("before") - F.col("source_before")).alias("owed_bytes")))
-
-    def pack(key, texts: pa.Table, accounts: pa.Table) -> pa.Table:
+    parts = group_numbers(sizes, max(1, -(-total // group_bytes)))
+
+    def pack(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
         encode = encoder(tokenizer_dir).encode
         end = END_ID.to_bytes(4, "little")
-        names = accounts.column("source").to_pylist()
-        number = {name: i for i, name in enumerate(names)}
-        queues: list[list[tuple[int, bytes]]] = [[] for _ in names]
+        queues: dict[str, list[tuple[int, bytes, str | None]]] = {
+            name: [] for name in sorted(texts.column("name").unique().to_pylist())}
         order = np.argsort(texts.column("mixed").to_numpy(), kind="stable").tolist()
         for row in order:
             ids = encode(texts.column("text")[row].as_py()) + end
-            source = texts.column("source")[row].as_py()
-            queues[number[source or ""]].append((texts.column("doc_id")[row].as_py(), ids, source))
-        share = accounts.column("share").to_numpy()
-        tokens = sum(len(ids) // 4 for queue in queues for _, ids, _ in queue)
-        owed = accounts.column("owed_bytes").to_numpy() * tokens / max(1, texts.column("bytes").to_numpy().sum())
+            queues[texts.column("name")[row].as_py()].append(
+                (texts.column("doc_id")[row].as_py(), ids, texts.column("source")[row].as_py()))
+        documents = list(queues.values())
         rows = []
         for source, document, start, length, sequence, offset, size in fill_sequences(
-                [[len(ids) // 4 for _, ids, _ in queue] for queue in queues], share / share.sum(), owed, width):
-            doc_id, ids, name = queues[source][document]
+                [[len(ids) // 4 for _, ids, _ in queue] for queue in documents], width):
+            doc_id, ids, name = documents[source][document]
             rows.append((doc_id, start, length, zlib.crc32(memoryview(ids)[4 * start:4 * (start + length)]),
                          len(ids) // 4, (key[0].as_py() << 32) + sequence, offset, size, name))
         columns = list(zip(*rows)) or [()] * 9
         return pa.table([pa.array(c, pa.int64()) for c in columns[:8]] + [pa.array(columns[8], pa.string())],
                         names=[field.split()[0] for field in PIECES.split(", ")])
 
-    return (docs.select("doc_id", "text", "source", mixed.alias("mixed"), size.cast("long").alias("bytes"), part)
-            .groupBy("part").cogroup(accounts.groupBy("part")).applyInArrow(pack, PIECES))
+    return (docs.select("doc_id", "text", "source", *place).join(parts, ["name", "mixed"])
+            .groupBy("part").applyInArrow(pack, PIECES))

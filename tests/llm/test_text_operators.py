@@ -101,14 +101,32 @@ def test_packing_restores_every_document(docs, texts, none):
 
 
 def test_sequences_keep_the_shares():
-    queues = [[37] * 400, [500] * 10, [11] * 100]
+    queues = [[37] * 400, [500] * 10, [11] * 100, [3000], [1]]
     total = np.array([sum(q) for q in queues])
-    pieces = packing.fill_sequences(queues, total / total.sum(), np.zeros(3), width=256)
-    served = np.zeros(3)
-    for source, _, _, length, sequence, offset, size in pieces:
-        served[source] += length
-        if offset + length == size == 256:
-            assert np.abs(served - (sequence + 1) * 256 * total / total.sum()).max() <= 2 * 256
+    inside: dict[int, np.ndarray] = {}
+    for source, _, _, length, sequence, _, size in packing.fill_sequences(queues, width=256):
+        inside.setdefault(sequence, np.zeros(len(queues)))[source] += length
+        assert size <= 256
+    assert sum(inside.values()).tolist() == total.tolist()
+    for served in inside.values():
+        assert np.abs(served - served.sum() * total / total.sum()).max() < 2
+
+
+def test_groups_hold_the_shares(spark):
+    share_package(spark)
+    pick = random.Random(5)
+    rows = [(i, "word " * pick.randint(1, 60), "abbcccc"[i % 7]) for i in range(1400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    inside: dict[int, dict[str, int]] = {}
+    whole: dict[str, int] = {}
+    for r in packing.pack_documents(table, tokenizers(), width=128, group_bytes=30_000).collect():
+        whole[r.source] = whole.get(r.source, 0) + r.length
+        if r.sequence_length == 128:
+            served = inside.setdefault(r.sequence_id, dict.fromkeys("abc", 0))
+            served[r.source] += r.length
+    assert len({sequence >> 32 for sequence in inside}) > 5
+    for served in inside.values():
+        assert all(abs(served[s] / 128 - whole[s] / sum(whole.values())) < 0.05 for s in "abc")
 
 
 def test_mix_targets():
