@@ -24,11 +24,15 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without any letter; where ``lang`` was missing, it is filled in."""
+    """Drop texts without any letter; where ``lang`` was missing, it is filled in.
+
+    With no ``lang`` to learn from, texts with letters stay and their ``lang`` stays missing.
+    """
     share_package(spark)
     found = language.label_languages(docs, language.learn_languages(docs), docs.columns)
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    known = F.col("lang_pred") != language.UNDETERMINED
+    return (found.where(known | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

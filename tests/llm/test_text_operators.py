@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roomair.llm import (language, line_windows, mixing, packing, personal_data_spans, quality, simhash,
                          token_histogram, toxicity)
 from roomair.llm.common import share_package
@@ -252,6 +253,13 @@ def test_languages_and_spans(spark, none):
     assert language.label_languages(tests, language.learn_languages(none), ["doc_id"]).where("lang_pred != 'und'").count() == 0
 
 
+def test_only_texts_without_letters_are_dropped(spark):
+    texts = ["the room is open", "окна", "\U0001E922\U0001E923", "12 … 🙂", "", None]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, rows, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in kept) == [(i, texts[i], None) for i in range(3)]
+
+
 def test_best_path_equals_all_paths():
     from itertools import product
     numbers = np.random.default_rng(0)
