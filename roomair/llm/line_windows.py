@@ -1,9 +1,10 @@
 """Repeated passages, found as overlapping windows of three lines.
 
-Every three consecutive lines are hashed.  A window that occurs more than once in
-the whole table keeps its first place, by document and line; the lines that its
-later occurrences cover are merged into runs and removed.  The hashes are counted
-before they meet, so a passage in a third of all documents is one row per task.
+Every three consecutive lines are hashed, and a shorter text as one window of its
+own.  A window that occurs more than once in the whole table keeps its first place,
+by document and line; the lines that its later occurrences cover are merged into runs
+and removed.  The hashes are counted before they meet, so a passage in a third of all
+documents is one row per task.
 """
 
 from __future__ import annotations
@@ -26,15 +27,17 @@ def line_windows(docs: DataFrame) -> DataFrame:
     ``place`` is the window's first line (from 0) after 32 bits of the text's hash,
     which tell texts apart that share a ``doc_id``.
     """
-    lines = docs.where(F.col("text").contains("\n")).select(
+    lines = docs.where("text is not null").select(
         "doc_id", _version("text").alias("version"), F.split("text", "\n").alias("lines"))
-    each = lines.where(F.size("lines") >= LINES).select(
+    windows = F.greatest(F.size("lines") - (LINES - 1), F.lit(1))
+    each = lines.select(
         "doc_id", "version", F.posexplode(F.slice(F.arrays_zip(
             F.col("lines").alias("a"), F.slice("lines", 2, F.size("lines")).alias("b"),
-            F.slice("lines", 3, F.size("lines")).alias("c")), 1, F.size("lines") - (LINES - 1))).alias("line", "w"))
-    return each.where(F.concat("w.a", "w.b", "w.c").rlike(r"[^\x20\x09-\x0D]")).select(
+            F.slice("lines", 3, F.size("lines")).alias("c")), 1, windows)).alias("line", "w"))
+    # A text of fewer lines has null for the others, which the hashes skip; the constant keeps the two hashes apart.
+    return each.where(F.concat_ws("", "w.a", "w.b", "w.c").rlike(r"[^\x20\x09-\x0D]")).select(
         "doc_id", (F.shiftleft("version", 32) + F.col("line")).alias("place"), F.xxhash64("w.a", "w.b", "w.c").alias("h1"),
-        F.xxhash64("w.c", "w.b", "w.a").alias("h2"))
+        F.xxhash64(F.lit(LINES), "w.c", "w.b", "w.a").alias("h2"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -57,11 +60,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_lines``.
 
-    Texts of fewer than three lines have no window and stay, like null and empty
-    ones.  Windows of blank lines alone don't count.  A document that is an exact
-    copy of an earlier one is left with an empty text; rows repeated whole, with
-    their ``doc_id``, are one document and stay alike.  A missing ``doc_id`` comes
-    before all others.  A column that is already called ``removed_lines`` is replaced.
+    A text of fewer than three lines goes only if an earlier text is the same as a
+    whole.  Null texts stay, and windows of blank lines alone don't count.  A document
+    that is an exact copy of an earlier one is left with an empty text; rows repeated
+    whole, with their ``doc_id``, are one document and stay alike.  A missing ``doc_id``
+    comes before all others.  A column that is already called ``removed_lines`` is replaced.
     """
     docs = docs.drop("removed_lines")
     runs = repeated_runs(docs).select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"),
@@ -78,7 +81,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     end = F.element_at("_runs", -1)["last"] + 1
     rest = F.slice("_lines", end + 1, F.greatest(F.size("_lines") - end, F.lit(0)))
     kept = F.concat(F.flatten(F.transform("_runs", before)), rest)
-    removed = F.aggregate("_runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
+    removed = F.aggregate("_runs", F.lit(0), lambda n, run: n + F.least(run["last"] + 1, F.size("_lines")) - run["first"])
     return joined.select(
         *[F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
           if c == "text" else F.col(c) for c in docs.columns],

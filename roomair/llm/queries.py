@@ -43,7 +43,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without passages of three lines or more that an earlier document holds."""
+    """The documents without copies, and without passages of three lines or more, of what an earlier document holds."""
     return line_windows.drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 

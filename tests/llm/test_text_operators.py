@@ -190,12 +190,12 @@ def plain_line_removal(texts: list[str | None]) -> dict[int, str | None]:
     for i, text in enumerate(texts):
         lines = (text or "").split("\n")
         gone = set()
-        for k in range(len(lines) - 2):
+        for k in range(max(1, len(lines) - 2)):
             window = tuple(lines[k:k + 3])
             if not "".join(window).strip():
                 continue
             if window in seen:
-                gone |= {k, k + 1, k + 2}
+                gone |= set(range(k, k + len(window)))
             seen.add(window)
         out[i] = text if not gone else "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return out
@@ -209,6 +209,10 @@ def test_repeated_lines(spark, docs, texts, none):
     more = [f"x{i}\n{passage}\ny{i}\n{passage}" for i in range(5)] + ["a\na\na\na\na", "\n\n\n\n\n\n"]
     rows = spark.createDataFrame(list(enumerate(more)), "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_windows.drop_repeated_lines(rows).collect()} == plain_line_removal(more)
+    short = ["one line", "two\nlines", "one line", "two\nlines", "lines", "one line\n", "two\nlines\nand more", "", ""]
+    rows = spark.createDataFrame(list(enumerate(short)), "doc_id long, text string")
+    cut = {r.doc_id: (r.text, r.removed_lines) for r in line_windows.drop_repeated_lines(rows).collect()}
+    assert cut == {i: (t, 0) for i, t in enumerate(short)} | {2: ("", 1), 3: ("", 2)}
     assert line_windows.drop_repeated_lines(none).count() == 0
 
 
