@@ -116,7 +116,7 @@ def annotated(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", text.alias("_text")).select("doc_id", "_text", *[
         spans.alias(kind) for kind, spans in strict_spans(F.col("_text")).items()])
     wide = F.concat(*[found_spans(F.col("_text"), WIDE[kind], KINDS.index(kind), hint) for kind, hint in (
-        ("email", F.col("_text").rlike(r"(?i)@|\bdot\b|[\[(]at[\])]")),
+        ("email", F.col("_text").rlike(r"(?i)@|\bat\b")),
         ("phone", F.col("_text").rlike(r"[0-9]{3}[\x20.-][0-9]{3}")))])
     found = found.withColumn("_base", F.concat(*KINDS)).withColumn("_wide", wide)
     new = F.filter("_wide", lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))

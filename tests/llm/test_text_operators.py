@@ -323,6 +323,14 @@ def test_personal_data(spark, none):
     assert added > 0 and personal_data_spans.find_personal_data(none).count() == 0
 
 
+def test_spelled_out_addresses_are_proposed(spark):
+    # Made-up addresses.
+    texts = ["write to john.smith at example.com", "write to john.smith at example.com, @ noon", "JOHN AT example dot com"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.proposed] for r in personal_data_spans.annotated(rows).collect()}
+    assert found == {0: [(9, 34)], 1: [(9, 34)], 2: [(0, 23)]}
+
+
 def test_vote_reliabilities():
     pick, tally = np.random.default_rng(1), {}
     for _ in range(20_000):
