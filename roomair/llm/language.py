@@ -8,9 +8,11 @@ stays in its surroundings, a foreign sentence becomes a span of its own.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -50,27 +52,34 @@ SCRIPT_RANGES = (
     (0x9FFF, 11),  # Han
     (0xABFF, 0),
     (0xD7FF, 9),  # Hangul
-    (0xFFFF, 0),
+    (0x1FFFF, 0),
+    (0x3FFFF, 11),  # Han
+    (0x10FFFF, 0),
 )
 SCRIPTS = 12
 
 
 @cache
 def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """Per code point up to 65535: the lower-case letter (0: no letter), and its script."""
-    lower = np.zeros(1 << 16, dtype=np.uint32)
-    for c in range(1 << 16):
-        if chr(c).isalpha():
-            lower[c] = min(ord(chr(c).lower()[0]), 0xFFFF)
+    """Per code point: the lower-case letter (0: no letter), and its script.
+
+    Above 65535 a styled form, such as a mathematical bold letter, counts as the plain letter.
+    """
+    lower = np.zeros(sys.maxunicode + 1, dtype=np.uint32)
+    for c, letter in enumerate(map(chr, range(len(lower)))):
+        if letter.isalpha():
+            lower[c] = ord((letter if c < 1 << 16 else normalize("NFKC", letter)).lower()[0])
+    plain = np.arange(len(lower))
+    plain[1 << 16:] = lower[1 << 16:]
     ends = np.array([end for end, _ in SCRIPT_RANGES])
-    scripts = np.array([script for _, script in SCRIPT_RANGES])
-    return lower, scripts[np.searchsorted(ends, np.arange(1 << 16))]
+    scripts = np.array([script for _, script in SCRIPT_RANGES], dtype=np.uint8)
+    return lower, scripts[np.searchsorted(ends, plain)]
 
 
 def _triples(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every letter its triple's bucket and script, and where words start among the letters."""
     lower, scripts = _letters()
-    points = np.minimum(np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype="<u4"), 0xFFFF)
+    points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype="<u4")
     padded = np.zeros(len(points) + 2, dtype=np.uint32)
     padded[1:-1] = lower[points]
     at = np.flatnonzero(padded[1:-1])

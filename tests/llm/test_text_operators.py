@@ -257,6 +257,17 @@ def test_languages_and_spans(spark, none):
     assert language.label_languages(tests, language.learn_languages(none), ["doc_id"]).where("lang_pred != 'und'").count() == 0
 
 
+def test_letters_of_all_planes(spark):
+    share_package(spark)
+    said = {"en": "the room should be aired in the morning", "zh": "早上應該打開窗戶讓房間通風"}
+    rows = [(i, said[lang], lang) for i, lang in enumerate(["en", "zh"] * 20)]
+    learned = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    bold = "".join(chr(0x1D41A + ord(c) - ord("a")) if c.isalpha() else c for c in said["en"])
+    assert learned.predict(bold)[0] == "en" and learned.predict("\U00020000\U0002A6D6\U00030000")[0] == "zh"
+    assert learned.predict("\U0001E922\U0001E923")[0] != language.UNDETERMINED  # Adlam
+    assert learned.predict("\U0001F642 \U0001D7CE 12")[0] == language.UNDETERMINED
+
+
 def test_only_texts_without_letters_are_dropped(spark):
     texts = ["the room is open", "окна", "\U0001E922\U0001E923", "12 … 🙂", "", None]
     rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
