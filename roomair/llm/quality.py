@@ -10,6 +10,8 @@ threshold.  Everything is a DataFrame expression on whole texts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ BUCKETS = 1 << 14
 SMOOTHING = 1.0
 #: Mean log ratio from which a text is kept.
 THRESHOLD = -0.1
-#: Most documents that the trusted multinomial is counted over.
+#: About how many trusted ids go to every executor at a time.
 MOST_TRUSTED = 50_000
 WINDOW = 8
 FEWEST_WORDS = 20
@@ -45,18 +47,26 @@ def _positions(count: Column) -> Column:
 def bucket_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bucket, n, n_trusted``: the corpus's n-grams and those of the ``trusted`` ids, per bucket.
 
-    The last word counts as a pair with the text's end.  Of a larger trusted
-    collection, about ``MOST_TRUSTED`` documents are chosen by a hash of their id, so
-    the table of ids that goes to every executor is bounded.
+    The last word counts as a pair with the text's end.  A trusted collection of more
+    than ``MOST_TRUSTED`` documents is counted in several passes, each over a range of
+    the ids' hashes, so the table of ids that goes to every executor is bounded.
     """
-    ids, steps = trusted.select("doc_id").where("doc_id is not null").distinct(), 1 << 20
-    limit = steps * MOST_TRUSTED // max(ids.count(), MOST_TRUSTED)
-    ids = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < limit).withColumn("_trusted", F.lit(1))
-    hashed = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
-              .select("_trusted", _hashes(words_of(F.col("text"))).alias("_hashes")))
-    grams = F.flatten(F.transform(_positions(F.size("_hashes")), lambda i: F.array(*_buckets("_hashes", i))))
-    return (hashed.select("_trusted", F.explode(grams).alias("bucket")).groupBy("bucket")
-            .agg(F.count("*").alias("n"), F.count("_trusted").alias("n_trusted")))
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    passes = max(1, -(-ids.count() // MOST_TRUSTED))
+
+    def counted(i: int) -> DataFrame:
+        some = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == i).withColumn("_trusted", F.lit(1))
+        # The first pass counts the whole corpus as well.
+        hashed = (docs.select("doc_id", "text").join(F.broadcast(some), "doc_id", "inner" if i else "left")
+                  .select("_trusted", _hashes(words_of(F.col("text"))).alias("_hashes")))
+        grams = F.flatten(F.transform(_positions(F.size("_hashes")), lambda k: F.array(*_buckets("_hashes", k))))
+        return (hashed.select("_trusted", F.explode(grams).alias("bucket")).groupBy("bucket")
+                .agg((F.lit(0).cast("long") if i else F.count("*")).alias("n"), F.count("_trusted").alias("n_trusted")))
+
+    if passes == 1:
+        return counted(0)
+    parts = [stored(counted(i), "bucket-counts-part") for i in range(passes)]
+    return reduce(DataFrame.union, parts).groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:

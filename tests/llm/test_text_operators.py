@@ -240,6 +240,13 @@ def test_quality_rules(spark, docs, texts, none):
     assert quality.judge_quality(none, trusted).count() == 0
 
 
+def test_all_trusted_texts_count(docs, monkeypatch):
+    trusted = docs.where("doc_id % 2 = 0").select("doc_id")
+    counts = {tuple(r) for r in quality.bucket_counts(docs, trusted).collect()}
+    monkeypatch.setattr(quality, "MOST_TRUSTED", 50)
+    assert {tuple(r) for r in quality.bucket_counts(docs, trusted).collect()} == counts
+
+
 def test_languages_and_spans(spark, none):
     share_package(spark)
     said = {"de": "der Raum wird am Morgen gelüftet und die Fenster bleiben lange offen",
