@@ -68,13 +68,13 @@ def block_pairs(blocks: int) -> list[int]:
 
 
 def close_pairs(classes: DataFrame, most_bits: int = MOST_BITS, pivots: int = PIVOTS) -> DataFrame:
-    """``a, b``: ids of the different fingerprints (``bits, id``) at ``most_bits`` or fewer.
+    """``a, b``: the pairs of different fingerprints (``bits``) at ``most_bits`` or fewer.
 
     With two blocks more than bits may differ, every such pair agrees in at least
     two blocks.
     """
     references = [F.xxhash64(F.lit(i)) for i in range(pivots)]
-    table = classes.select("id", "bits", *[F.bit_count(F.col("bits").bitwiseXOR(p)).cast("byte").alias(f"to_{i}")
+    table = classes.select("bits", *[F.bit_count(F.col("bits").bitwiseXOR(p)).cast("byte").alias(f"to_{i}")
                                            for i, p in enumerate(references)])
     keys = F.array(*[F.struct(F.lit(i).alias("blocks"), F.col("bits").bitwiseAND(F.lit(mask)).alias("part"))
                      for i, mask in enumerate(block_pairs(most_bits + 2))])
@@ -87,8 +87,22 @@ def close_pairs(classes: DataFrame, most_bits: int = MOST_BITS, pivots: int = PI
     near = reduce(Column.__and__, map(within, range(pivots)))
     exact = F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= most_bits
     same = (F.col("l.blocks") == F.col("r.blocks")) & (F.col("l.part") == F.col("r.part"))
-    return (left.join(right, same & (F.col("l.id") < F.col("r.id")) & near & exact)
-            .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
+    return (left.join(right, same & (F.col("l.bits") < F.col("r.bits")) & near & exact)
+            .select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")).distinct())
+
+
+def fingerprint_groups(marked: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """``bits, group, component_id`` for every fingerprint of ``marked`` (``doc_id, bits``).
+
+    ``group`` is the smallest fingerprint that can be reached over links of at most
+    ``most_bits`` differing bits, ``component_id`` the group's smallest ``doc_id``.
+    """
+    classes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("id")), "fingerprint-classes")
+    linked = connected_components(close_pairs(classes, most_bits))
+    groups = stored(classes.join(linked, classes["bits"] == linked["node"], "left")
+                    .select("bits", "id", F.coalesce("component", "bits").alias("group")), "fingerprint-groups")
+    names = groups.groupBy("group").agg(F.min("id").alias("component_id"))
+    return stored(groups.join(names, "group").select("bits", "group", "component_id"), "fingerprint-names")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
@@ -100,19 +114,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MO
     without a ``doc_id`` can't name a component but link the others.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
-    classes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("id")), "fingerprint-classes")
-    groups = connected_components(close_pairs(classes.where("id is not null"), most_bits))
-    named = stored(classes.join(groups, classes["id"] == groups["node"], "left")
-                   .select("bits", F.coalesce("component", "id").alias("component_id")), "fingerprint-groups")
-    return marked.join(named, "bits").select(
+    return marked.join(fingerprint_groups(marked, most_bits), "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def first_of_each(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
     """``docs`` without the near-duplicates: of each component the smallest ``doc_id`` stays.
 
-    Rows without a ``doc_id`` stay too.
+    Of a component in which no row has a ``doc_id``, one row stays.
     """
-    kept = (near_duplicates(docs, shingle, most_bits).where("doc_id = component_id or doc_id is null")
-            .select(F.col("doc_id").alias("_doc")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select(*docs.columns)
+    marked = stored(fingerprints(docs, shingle), "fingerprints")
+    groups = fingerprint_groups(marked, most_bits)
+    kept = marked.join(groups, "bits").where("doc_id = component_id").select(F.col("doc_id").alias("_doc")).distinct()
+    named = docs.join(kept, F.col("doc_id") == F.col("_doc"), "left_semi")
+    # Rows without a doc_id are told apart by their texts' hashes.
+    nameless = docs.where("doc_id is null").withColumn("_text", F.xxhash64("text"))
+    texts = fingerprints(nameless.select(F.col("_text").alias("doc_id"), "text"), shingle)
+    alone = (texts.join(groups.where("component_id is null"), "bits")
+             .groupBy("group").agg(F.min("doc_id").alias("_text")))
+    one = nameless.join(alone, "_text", "left_semi").dropDuplicates(["_text"])
+    return named.select(*docs.columns).union(one.select(*docs.columns))

@@ -180,6 +180,18 @@ def test_near_duplicates_equal_all_pairs(spark, docs, texts, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_without_ids(spark):
+    # Made-up fingerprints stand for the texts: 7 links 1 and 127, and only it has no doc_id.
+    share_package(spark)
+    marked = spark.createDataFrame([(5, 1), (None, 7), (3, 127), (None, -1), (None, -2)], "doc_id long, bits long")
+    groups = {r.bits: r.component_id for r in simhash.fingerprint_groups(marked).collect()}
+    assert groups == {1: 3, 7: 3, 127: 3, -1: None, -2: None}
+    copies = ["the same text without any id at all"] * 3 + ["another text that has one copy with an id"] * 2
+    rows = spark.createDataFrame(list(zip([None, None, None, None, 8], copies)), "doc_id long, text string")
+    assert {tuple(r) for r in simhash.first_of_each(rows).collect()} == {(None, copies[0]), (8, copies[4])}
+    assert simhash.first_of_each(rows).count() == 2
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (7, 7)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(61)} | {(99, 99), (100, 99)}
