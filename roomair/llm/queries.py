@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomair.llm import (language, line_windows, mixing, packing, personal_data_spans, quality, segment_search,
-                         simhash, token_histogram, toxicity)
+from roomair.llm import (language, line_windows, mixing, packing, personal_data_spans, quality, secret_spans,
+                         segment_search, simhash, token_histogram, toxicity, vector_codes)
 from roomair.llm.common import share_package
 from roomair.sources.tables import table_path
 
@@ -82,3 +82,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, with the positions of all spans."""
     return personal_data_spans.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code, how far it lies from the vector, and the digest of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with the positions of all spans."""
+    return secret_spans.secret_report(_table(spark, data_dir, "documents"))
