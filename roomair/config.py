@@ -82,6 +82,15 @@ class StatusBands:
         return getattr(self, metric)
 
 
+@dataclass(frozen=True)
+class AiringSpec:
+    """An airing shows where CO2 above ``stale`` loses half its excess over the ``outdoor`` level within ``minutes``."""
+
+    outdoor: float = 420.0
+    stale: float = 800.0
+    minutes: int = 20
+
+
 @dataclass(frozen=True)
 class AlertRule:
     name: str

@@ -12,7 +12,8 @@ from roomair.functions.time import wall_clock
 from roomair.operators import advice_log as log_ops
 from roomair.operators import outcomes as out_ops
 from roomair.plans.monitoring import dashboard_status
-from roomair.session import shared_root, use_utc
+from roomair.session import run_folder, shared_root, use_utc
+from roomair.sources.sinks import append
 from roomair.sources.tables import read_table
 
 ACTIVE_COLUMNS = ("prediction_id", "room", "open_class", "duration_min", "active_from",
@@ -112,14 +113,18 @@ def logged_advice_agreement(spark: SparkSession, data_dir: str, rule: ComfortRul
             .withColumn("agree_share", c("n_agree") / c("n_predictions")))
 
 
-def advice_followup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per room and Berlin day, the share of open-the-window advice that was followed while active."""
+def open_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open-the-window advice with its active period, and whether it was ``clicked`` while active."""
     opens = _periods(spark, data_dir).where(F.col("open_class") == 1)
     followed = (_clicks_with_advice(spark, data_dir).where(F.col("advice").isNotNull())
                 .select("advice.prediction_id").distinct().withColumn("_followed", F.lit(1)))
-    return (opens.join(followed, "prediction_id", "left")
-            .groupBy("room", F.to_date(wall_clock(F.col("active_from"))).alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_advice"), F.count("_followed").alias("n_followed"))
+    return opens.join(followed, "prediction_id", "left").withColumn("clicked", F.col("_followed").isNotNull()).drop("_followed")
+
+
+def advice_followup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and Berlin day, the share of open-the-window advice that was followed while active."""
+    return (open_advice(spark, data_dir).groupBy("room", F.to_date(wall_clock(F.col("active_from"))).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_advice"), F.count(F.when(F.col("clicked"), 1)).alias("n_followed"))
             .withColumn("followup_rate", F.col("n_followed") / F.col("n_advice")))
 
 
@@ -394,11 +399,23 @@ SQL_CHECKED = {
 
 def append_airing_outcomes(spark: SparkSession, data_dir: str, path: str) -> None:
     """Append the airing outcomes to the outcomes table at ``path``."""
-    from roomair.sources.sinks import append
     append(airing_outcomes(spark, data_dir), path)
 
 
 def append_feedback_records(spark: SparkSession, data_dir: str, path: str) -> None:
     """Append the corrected-label rows to the feedback table at ``path``."""
-    from roomair.sources.sinks import append
     append(feedback_records(spark, data_dir), path)
+
+
+def store_airing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the airing outcomes to a new outcomes table, and read it back."""
+    path = run_folder(spark, "outcomes_table")
+    append_airing_outcomes(spark, data_dir, path)
+    return spark.read.parquet(path)
+
+
+def store_feedback_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the corrected-label rows to a new feedback table, and read it back."""
+    path = run_folder(spark, "feedback_table")
+    append_feedback_records(spark, data_dir, path)
+    return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomair.operators import history as hist
 from roomair.session import run_folder, shared_root, use_utc
 from roomair.sources import exports
-from roomair.sources.sinks import overwrite_and_read
+from roomair.sources.sinks import overwrite_and_read, write_version
 from roomair.sources.tables import read_table
 
 
@@ -73,14 +73,15 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the labelled training table with what the sources hold now, and read it back.
+    """Write the labelled training table anew from what the sources hold now, and read it back.
 
     The table lies below the application's checkpoint folder, one for each ``data_dir``.
-    Results that were read from it before must be complete or written by then.
+    Each call writes a version of its own, so earlier results stay readable.
     """
+    rows = training_rows(spark, data_dir).select(*hist.TRAINING)
     name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
-    path = f"{shared_root(spark)}/roomair/training_table/{name}"
-    return overwrite_and_read(spark, training_rows(spark, data_dir).select(*hist.TRAINING), path)
+    folder = write_version(spark, f"{shared_root(spark)}/roomair/training_table/{name}", rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def comfort_labels(spark: SparkSession, data_dir: str) -> DataFrame:

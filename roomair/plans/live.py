@@ -50,7 +50,7 @@ def local_minute(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("msg_id", "time_text", to_local(parse_iso_instant(F.col("time_text"))).alias("local_minute")))
 
 
-def store_climate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def climate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the live system appends to the stored readings table (no deduplication)."""
     return up.complete_climate(sensor_readings(spark, data_dir))
 

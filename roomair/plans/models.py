@@ -19,8 +19,9 @@ from roomair.operators.smote import smote as smote_rows
 from roomair.plans.advice import feedback_records
 from roomair.plans.history import (BUILD_TRAINING_TABLE_SQL, COMFORT_LABELS_SQL, HISTORY_TABLES,
                                    build_training_table, comfort_labels)
-from roomair.plans.live import tick_features
+from roomair.plans.streams import live_recommendation_stream
 from roomair.session import shared_root, use_utc
+from roomair.sources.sinks import newest_version, write_version
 from roomair.sources.tables import read_table
 
 SPEC = ModelSpec()
@@ -72,9 +73,14 @@ def model_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def _save(model: PipelineModel, folder: str, name: str) -> PipelineModel:
-    """Save a model, replacing the last one of that name, and load it again."""
-    model.write().overwrite().save(f"{folder}/{name}")
-    return PipelineModel.load(f"{folder}/{name}")
+    """Save a model as the newest of that name, and load it again."""
+    spark = SparkSession.active()
+    return PipelineModel.load(write_version(spark, f"{folder}/{name}", lambda path: model.write().save(path)))
+
+
+def saved_model(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The folder of the newest saved model of that name, if there is one."""
+    return newest_version(spark, f"{model_folder(spark, data_dir)}/{name}")
 
 
 def window_classifier(spark: SparkSession, data_dir: str, table: DataFrame | None = None,
@@ -200,11 +206,16 @@ def score_ticks(ticks: DataFrame, classifier: PipelineModel, regressor: Pipeline
 
 
 def live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every room's tick features scored by the saved classifier and duration model."""
-    table = build_training_table(spark, data_dir)
-    classifier, _ = window_classifier(spark, data_dir, table)
-    regressor, _ = duration_regressor(spark, data_dir, table)
-    return score_ticks(tick_features(spark, data_dir), classifier, regressor)
+    """Every room's tick features scored by the saved models as messages stream in; the predictions table at the end.
+
+    Models are trained only where none are saved yet; ``training_run`` renews them.
+    """
+    names = ("Logistic_Regression", "Random_Forest")
+    if not all(saved_model(spark, data_dir, name) for name in names):
+        table = build_training_table(spark, data_dir)
+        window_classifier(spark, data_dir, table)
+        duration_regressor(spark, data_dir, table)
+    return live_recommendation_stream(spark, data_dir, *[saved_model(spark, data_dir, name) for name in names])
 
 
 # DuckDB SQL stating what the preparation jobs return, over a view per table.

@@ -9,7 +9,8 @@ from roomair.operators import readings as ops
 from roomair.operators.fill import backward_fill as bfill
 from roomair.operators.fill import forward_fill as ffill
 from roomair.operators.fill import rolling_mean_fill as rfill
-from roomair.session import use_utc
+from roomair.session import run_folder, use_utc
+from roomair.sources.sinks import overwrite_and_read
 from roomair.sources.tables import read_table
 
 #: Default "since" minute of the mean jobs (Berlin wall clock).
@@ -204,5 +205,9 @@ SQL_CHECKED = {
 
 def write_dedup_stored_readings(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Overwrite the deduplicated readings table at ``path`` and return it read back."""
-    from roomair.sources.sinks import overwrite_and_read
     return overwrite_and_read(spark, dedup_stored_readings(spark, data_dir), path)
+
+
+def store_dedup_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the deduplicated readings to a new table, and read it back."""
+    return write_dedup_stored_readings(spark, data_dir, run_folder(spark, "deduplicated_readings"))

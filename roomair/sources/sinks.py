@@ -1,10 +1,12 @@
 """Sinks: append-only tables partitioned by local date, overwrite-and-read-back
-tables, and an upsert log for keyed streaming results."""
+tables, tables and models kept in versions, and an upsert log for keyed streaming results."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,31 @@ def overwrite_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder below ``path``, name it the newest version, and return it.
+
+    Earlier versions stay, so what was read from them remains readable.  The entry
+    follows the complete write: if that fails, the version before it is still the newest.
+    """
+    version = uuid.uuid4().hex
+    write(f"{path}/versions/{version}")
+    (spark.range(1).select(F.current_timestamp().alias("written"))
+     .write.parquet(f"{path}/written/version={version}"))
+    return f"{path}/versions/{version}"
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version below ``path``, or None if there is none."""
+    try:
+        written = spark.read.schema("written timestamp, version string").parquet(f"{path}/written")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = written.orderBy(F.desc("written"), "version").first()
+    return newest and f"{path}/versions/{newest.version}"
+
+
 #: Every so many micro-batches the log starts over from the full current state.
 COMPACT_EVERY = 20
 

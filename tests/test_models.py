@@ -127,7 +127,7 @@ def test_window_classifier_quality_and_reload(spark, sf_mid):
     assert sum(recalls) / 2 >= 0.7
     assert all(0 <= r["probability"] <= 1 for r in rows)
     model, test = models.window_classifier(spark, sf_mid)
-    reloaded = PipelineModel.load(models.model_folder(spark, sf_mid) + "/Logistic_Regression")
+    reloaded = PipelineModel.load(models.saved_model(spark, sf_mid, "Logistic_Regression"))
     a = rows_of(model.transform(test).select("room", "timestamp", "prediction"))
     b = rows_of(reloaded.transform(test).select("room", "timestamp", "prediction"))
     assert a == b
@@ -179,7 +179,7 @@ def test_copy_numbering_with_a_large_group_of_copies(spark):
 def test_duration_model_reload(spark, sf_mid):
     from pyspark.ml import PipelineModel
     model, test = models.duration_regressor(spark, sf_mid)
-    reloaded = PipelineModel.load(models.model_folder(spark, sf_mid) + "/Random_Forest")
+    reloaded = PipelineModel.load(models.saved_model(spark, sf_mid, "Random_Forest"))
     a = rows_of(model.transform(test).select("room", "timestamp", "prediction"))
     assert a == rows_of(reloaded.transform(test).select("room", "timestamp", "prediction"))
 
@@ -224,6 +224,22 @@ def test_preparation_matches_sql(spark, sf_mid, odd_dir, name):
         assert rows_of(job(spark, d)) == duck_rows(d, sql, models.HISTORY_TABLES)
 
 
+def test_training_results_outlast_later_jobs(spark, sf_small, scratch_dir):
+    from roomair.sources.sinks import newest_version, write_version
+    features = models.assemble_features(spark, sf_small)
+    for job in (history.build_training_table, models.random_split, models.training_run, models.assemble_features):
+        job(spark, sf_small)
+    assert features.count() == history.build_training_table(spark, sf_small).count()
+
+    first = write_version(spark, scratch_dir, spark.range(3).write.parquet)
+    assert newest_version(spark, scratch_dir) == first
+    with pytest.raises(ZeroDivisionError):  # a write that breaks off leaves the version before it
+        write_version(spark, scratch_dir, lambda path: 1 / 0)
+    assert newest_version(spark, scratch_dir) == first
+    second = write_version(spark, scratch_dir, spark.range(4).write.parquet)
+    assert newest_version(spark, scratch_dir) == second and spark.read.parquet(first).count() == 3
+
+
 def test_feature_drift_matches_sql(spark, sf_mid, odd_dir):
     from tests.helpers import duck_rows
     for d in (sf_mid, odd_dir):

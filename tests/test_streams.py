@@ -152,20 +152,22 @@ def test_outcome_stream_in_scrambled_landings(spark, sf_mid, scratch_dir):
     assert rows_of(periods) == rows_of(advice.active_prediction(spark, sf_mid))
 
 
-def test_live_recommendation_stream_equals_batch(spark, sf_mid, scratch_dir):
+def test_live_recommendations_use_the_saved_models(spark, sf_mid):
+    from pyspark.ml import PipelineModel
+
     from roomair.plans import models
-    models.window_classifier(spark, sf_mid)
-    models.duration_regressor(spark, sf_mid)
-    folder = models.model_folder(spark, sf_mid)
-    got = streams.live_recommendation_stream(spark, sf_mid, f"{folder}/Logistic_Regression",
-                                             f"{folder}/Random_Forest", os.path.join(scratch_dir, "p"))
-    assert rows_of(got) == rows_of(models.live_recommendations(spark, sf_mid))
+    first = rows_of(models.live_recommendations(spark, sf_mid))
+    saved = [models.saved_model(spark, sf_mid, name) for name in ("Logistic_Regression", "Random_Forest")]
+    assert first == rows_of(models.score_ticks(live.tick_features(spark, sf_mid), *map(PipelineModel.load, saved)))
+    assert rows_of(models.live_recommendations(spark, sf_mid)) == first
+    assert saved == [models.saved_model(spark, sf_mid, name) for name in ("Logistic_Regression", "Random_Forest")]
 
 
 def test_sinks_write_and_read_back(spark, sf_mid, scratch_dir):
     from roomair.plans import advice, readings
     table = readings.write_dedup_stored_readings(spark, sf_mid, os.path.join(scratch_dir, "dedup"))
     assert rows_of(table) == rows_of(readings.dedup_stored_readings(spark, sf_mid))
+    assert rows_of(table) == rows_of(readings.store_dedup_stored_readings(spark, sf_mid))
     out = os.path.join(scratch_dir, "outcomes")
     advice.append_airing_outcomes(spark, sf_mid, out)
     advice.append_airing_outcomes(spark, sf_mid, out)
@@ -173,6 +175,8 @@ def test_sinks_write_and_read_back(spark, sf_mid, scratch_dir):
     fb = os.path.join(scratch_dir, "feedback")
     advice.append_feedback_records(spark, sf_mid, fb)
     assert rows_of(spark.read.parquet(fb)) == rows_of(advice.feedback_records(spark, sf_mid))
+    assert rows_of(advice.store_feedback_records(spark, sf_mid)) == rows_of(spark.read.parquet(fb))
+    assert rows_of(advice.store_airing_outcomes(spark, sf_mid)) == rows_of(advice.airing_outcomes(spark, sf_mid))
 
 
 def test_stored_readings_stream_restart(spark, sf_small, scratch_dir):
@@ -184,7 +188,8 @@ def test_stored_readings_stream_restart(spark, sf_small, scratch_dir):
     streams.store_climate_stream(spark, landing, folder)
     got = spark.read.parquet(os.path.join(folder, "table"))
     assert "date" in got.columns
-    assert rows_of(got.drop("date")) == rows_of(live.store_climate_readings(spark, sf_small))
+    assert rows_of(got.drop("date")) == rows_of(live.climate_readings(spark, sf_small))
+    assert rows_of(streams.store_climate_readings(spark, sf_small)) == rows_of(got.drop("date"))
 
 
 def test_outcome_stream_anchor_on_the_previous_day(spark, scratch_dir):
@@ -265,7 +270,7 @@ def test_live_recommendations_after_a_restart(spark, sf_small, sf_mid, scratch_d
     from roomair.plans.live import tick_features
     models.window_classifier(spark, sf_mid)
     models.duration_regressor(spark, sf_mid)
-    saved = [f"{models.model_folder(spark, sf_mid)}/{name}" for name in ("Logistic_Regression", "Random_Forest")]
+    saved = [models.saved_model(spark, sf_mid, name) for name in ("Logistic_Regression", "Random_Forest")]
     landing = _landing(spark, sf_small, scratch_dir, [1, 2])
     folder = os.path.join(scratch_dir, "advice")
     streams.live_recommendation_stream(spark, landing, *saved, folder)
