@@ -91,6 +91,19 @@ class AiringSpec:
     minutes: int = 20
 
 
+@dataclass(frozen=True)
+class LessonSpec:
+    """When CO2 rises in a class room, and how fast: lessons on weekdays, in minutes of the local day."""
+
+    limit: float = 1000.0
+    rise_per_minute: float = 25.0
+    first_minute: int = 8 * 60
+    last_minute: int = 14 * 60
+    horizon: int = 60
+    #: What a sensor reports when it fails.
+    error_value: float = 65535.0
+
+
 @dataclass(frozen=True)
 class AlertRule:
     name: str

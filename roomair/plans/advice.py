@@ -11,8 +11,9 @@ from roomair.functions import rules
 from roomair.functions.time import wall_clock
 from roomair.operators import advice_log as log_ops
 from roomair.operators import outcomes as out_ops
+from roomair.operators.matching import CHANGES, matched_effect
 from roomair.plans.monitoring import dashboard_status
-from roomair.session import run_folder, shared_root, use_utc
+from roomair.session import run_folder, share_package, shared_root, use_utc
 from roomair.sources.sinks import append
 from roomair.sources.tables import read_table
 
@@ -128,8 +129,8 @@ def advice_followup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("followup_rate", F.col("n_followed") / F.col("n_advice")))
 
 
-def advice_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per room and decision: how the air changed after advice that was followed, and after advice that was not.
+def _advice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shown advice with its situation, whether it was followed, and how the air changed.
 
     Followed advice counts from its first click, other advice from when it was shown.
     """
@@ -139,15 +140,34 @@ def advice_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = (_periods(spark, data_dir).where(F.col("open_class").isNotNull()).join(followed, "prediction_id", "left")
              .select(F.col("prediction_id").alias("click_id"), "room", "room_key", "open_class",
                      F.coalesce("_first", "active_from").alias("clicked_ts"),
-                     F.col("_first").isNotNull().alias("followed"))
+                     F.col("_first").isNotNull().alias("followed"), *log_ops.FEATURES)
              .checkpoint(eager=True))
-    changes = [f"{m}_change" for m in out_ops.VALUE_OF]
-    outcomes = (out_ops.airing_outcomes(shown.drop("followed"), read_table(spark, data_dir, "stored_readings"))
-                .select("click_id", *changes, F.lit(1).alias("_outcome")))
-    return (shown.join(outcomes, "click_id", "left")
-            .groupBy("room", log_ops.decision(F.col("open_class")).alias("decision"), "followed")
+    moments = shown.select("click_id", "room", "room_key", "open_class", "clicked_ts")
+    outcomes = (out_ops.airing_outcomes(moments, read_table(spark, data_dir, "stored_readings"))
+                .select("click_id", *CHANGES, F.lit(1).alias("_outcome")))
+    return shown.join(outcomes, "click_id", "left").withColumn("decision", log_ops.decision(F.col("open_class")))
+
+
+def advice_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and decision: how the air changed after advice that was followed, and after advice that was not."""
+    return (_advice_outcomes(spark, data_dir).groupBy("room", "decision", "followed")
             .agg(F.count(F.lit(1)).alias("n_advice"), F.count("_outcome").alias("n_outcomes"),
-                 *[F.avg(c).alias(f"mean_{c}") for c in changes]))
+                 *[F.avg(c).alias(f"mean_{c}") for c in CHANGES]))
+
+
+def matched_advice_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and decision: what following the advice changed, compared with similar situations where nobody did."""
+    share_package(spark)
+    outcomes = _advice_outcomes(spark, data_dir).where(F.col("_outcome").isNotNull())
+    return matched_effect(outcomes.select(F.col("click_id").alias("prediction_id"), "room", "decision", "followed",
+                                          *log_ops.FEATURES, *CHANGES).checkpoint(eager=True))
+
+
+def judged_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advice that users judged, as logged, with the ``corrected`` label of each answer."""
+    answers = _answers_with_advice(spark, data_dir).where(F.col("advice").isNotNull())
+    labels = feedback_records(spark, data_dir).select("answer_id", F.col("accurate_prediction").alias("corrected"))
+    return answers.select("answer_id", "advice.*").join(labels, "answer_id")
 
 
 def room_overview(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -337,6 +357,34 @@ SELECT shown.room, CASE WHEN open_class = 1 THEN 'Fenster öffnen' ELSE 'Fenster
 FROM shown LEFT JOIN o ON o.click_id = shown.prediction_id GROUP BY ALL
 """
 
+MATCHED_ADVICE_EFFECT_SQL = """
+WITH a AS (""" + ACTIVE_PREDICTION_SQL + """),
+clicks AS (SELECT upper(trim(room)) AS rk, clicked_ts FROM advice_clicks WHERE room IS NOT NULL),
+shown AS (
+  SELECT prediction_id, any_value(a.room) AS room, any_value(open_class) AS open_class,
+         any_value(active_from) AS active_from, min(clicked_ts) AS first_click
+  FROM a LEFT JOIN clicks ON rk = upper(trim(a.room)) AND active_from <= clicked_ts AND clicked_ts < active_until
+  WHERE open_class IS NOT NULL GROUP BY prediction_id),
+o AS (
+  WITH att AS (SELECT prediction_id AS click_id, upper(trim(room)) AS room,
+                      coalesce(first_click, active_from) AS clicked_ts, open_class FROM shown),""" + _OUTCOME_STEPS + """),
+f AS (SELECT DISTINCT prediction_id, co2, temperature, humidity, tvoc, ambient_temp FROM prediction_log
+      WHERE """ + " AND ".join(f"{m} IS NOT NULL AND NOT isnan({m})" for m in log_ops.FEATURES) + """),
+i AS (
+  SELECT f.prediction_id, shown.room, o.decision, first_click IS NOT NULL AS followed, co2_change, temperature_change, humidity_change,
+    """ + ", ".join(f"coalesce({m} / nullif(stddev_pop({m}) OVER (), 0), 0) AS s_{m}" for m in log_ops.FEATURES) + """
+  FROM o JOIN shown ON shown.prediction_id = o.click_id JOIN f ON f.prediction_id = o.click_id),
+pairs AS (
+  SELECT x.prediction_id, """ + ", ".join(f"x.{c} - y.{c} AS {c}" for c in CHANGES) + """
+  FROM i x JOIN i y ON x.room = y.room AND x.decision = y.decision AND x.followed AND NOT y.followed
+  WHERE sqrt(""" + " + ".join(f"(x.s_{m} - y.s_{m}) ** 2" for m in log_ops.FEATURES) + """) <= 1
+  QUALIFY row_number() OVER (PARTITION BY x.prediction_id ORDER BY """ + " + ".join(
+    f"(x.s_{m} - y.s_{m}) ** 2" for m in log_ops.FEATURES) + """, y.prediction_id) = 1)
+SELECT i.room, i.decision, count(*) AS n_followed, count(pairs.prediction_id) AS n_matched,
+  avg(pairs.co2_change) AS co2_effect, avg(pairs.temperature_change) AS temperature_effect, avg(pairs.humidity_change) AS humidity_effect
+FROM i LEFT JOIN pairs USING (prediction_id) WHERE followed GROUP BY ALL
+"""
+
 OUTCOME_LEADERBOARD_SQL = """
 WITH o AS (""" + AIRING_OUTCOMES_SQL + """)
 SELECT room, decision, count(*) AS n_outcomes,
@@ -388,6 +436,7 @@ SQL_CHECKED = {
     "airing_outcomes": (airing_outcomes, AIRING_OUTCOMES_SQL),
     "outcome_leaderboard": (outcome_leaderboard, OUTCOME_LEADERBOARD_SQL),
     "advice_effect": (advice_effect, ADVICE_EFFECT_SQL),
+    "matched_advice_effect": (matched_advice_effect, MATCHED_ADVICE_EFFECT_SQL),
     "active_prediction": (active_prediction, ACTIVE_PREDICTION_SQL),
     "attach_latest_prediction": (attach_latest_prediction, ATTACH_LATEST_PREDICTION_SQL),
     "feedback_agreement": (feedback_agreement, FEEDBACK_AGREEMENT_SQL),

@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from roomair.operators import history as hist
+from roomair.operators.weather_gaps import fill_weather
 from roomair.session import run_folder, shared_root, use_utc
 from roomair.sources import exports
 from roomair.sources.sinks import overwrite_and_read, write_version
@@ -35,6 +36,11 @@ def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.weather_hours(_t(spark, data_dir, "weather"))
 
 
+def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's hourly temperature without gaps, missing ones estimated from the other stations."""
+    return fill_weather(read_weather(spark, data_dir))
+
+
 def join_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired rows with the hourly outdoor temperature of the room's station."""
     return hist.attach_weather(join_on_minute(spark, data_dir), read_weather(spark, data_dir),

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomair.config import METRICS, ModelSpec
+from roomair.functions import rules
 from roomair.functions.time import calendar_columns, wall_clock
 from roomair.operators import features as feat
 from roomair.operators import models as mdl
 from roomair.operators import splits
 from roomair.operators.advice_log import distinct_log
 from roomair.operators.smote import smote as smote_rows
-from roomair.plans.advice import feedback_records
+from roomair.plans.advice import feedback_records, judged_advice
 from roomair.plans.history import (BUILD_TRAINING_TABLE_SQL, COMFORT_LABELS_SQL, HISTORY_TABLES,
                                    build_training_table, comfort_labels)
 from roomair.plans.streams import live_recommendation_stream
@@ -83,22 +84,24 @@ def saved_model(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return newest_version(spark, f"{model_folder(spark, data_dir)}/{name}")
 
 
-def window_classifier(spark: SparkSession, data_dir: str, table: DataFrame | None = None,
-                      more: DataFrame | None = None,
-                      name: str = "Logistic_Regression") -> tuple[PipelineModel, DataFrame]:
-    """Fit and save the window classifier on ``table`` (default: a new training table).
-
-    The rows of ``more`` join the training part.
-    """
-    table = build_training_table(spark, data_dir) if table is None else table
+def _fit_window_classifier(table: DataFrame, more: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
+    """The window classifier and the held-out rows; the rows of ``more`` join the training part."""
     # the fit reads the training part several times: materialise the split once
     split = splits.random_split(table, SPEC.classifier_test_share, SPEC.classifier_seed,
                                 strata="open_window").checkpoint(eager=True)
     train = split.where(~F.col("is_test"))
     if more is not None:
         train = train.unionByName(more, allowMissingColumns=True)
-    model = mdl.fit_window_classifier(train)
-    return _save(model, model_folder(spark, data_dir), name), split.where(F.col("is_test"))
+    return mdl.fit_window_classifier(train), split.where(F.col("is_test"))
+
+
+def window_classifier(spark: SparkSession, data_dir: str, table: DataFrame | None = None,
+                      more: DataFrame | None = None,
+                      name: str = "Logistic_Regression") -> tuple[PipelineModel, DataFrame]:
+    """Fit and save the window classifier on ``table`` (default: a new training table) and the rows of ``more``."""
+    table = build_training_table(spark, data_dir) if table is None else table
+    model, test = _fit_window_classifier(table, more)
+    return _save(model, model_folder(spark, data_dir), name), test
 
 
 def _held_out_classes(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -175,6 +178,26 @@ def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
                  1 - error / F.nullif(F.var_pop("duration_open"), F.lit(0.0))))
 
 
+def new_model_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version: how often judged advice was right, and how often a newly trained classifier would be.
+
+    The new model is not saved, so the models in use stay as they are.
+    """
+    model, _ = _fit_window_classifier(build_training_table(spark, data_dir))
+    judged = judged_advice(spark, data_dir)
+    rule = rules.comfort_label(*[F.col(m) for m in ("co2", "temperature", "humidity", "tvoc", "ambient_temp")])
+    scored = model.transform(judged.withColumns(calendar_columns(wall_clock(F.col("active_from")))))
+    new = F.col("prediction").cast("int")
+
+    def number(condition):
+        return F.count(F.when(condition, 1))
+
+    return scored.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("n_answers"), number(F.col("open_class") == F.col("corrected")).alias("n_shown_right"),
+        number(new == F.col("corrected")).alias("n_new_right"), number(new != F.col("open_class")).alias("n_changed"),
+        number(new == rule).alias("n_new_rule"))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version and metric: how far the scored values lie from those the models are trained on."""
     use_utc(spark)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from roomair.config import AS_OF, METRICS
 from roomair.functions.numeric import round2
+from roomair.operators import device_health, uplink_stats
 from roomair.operators import monitoring as mon
-from roomair.operators import uplink_stats
 from roomair.operators.fill import forward_fill
 from roomair.plans.live import sensor_readings
-from roomair.session import use_utc
+from roomair.session import share_package, use_utc
 from roomair.sources.tables import read_table
 
 
@@ -90,6 +90,18 @@ def dedup_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplink_stats.dedup_deliveries(read_table(spark, data_dir, "uplinks", spread=True))
 
 
+def message_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and day: messages received, and those lost, told from gaps in the message counter."""
+    use_utc(spark)
+    return device_health.message_loss(read_table(spark, data_dir, "uplinks", spread=True))
+
+
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each device's clock is behind, and how fast it drifts."""
+    share_package(spark)
+    return device_health.clock_offsets(sensor_readings(spark, data_dir, with_arrival=True))
+
+
 DEDUP_UPLINKS_SQL = """
 SELECT arg_min(msg_id, (arrival_ts, msg_id)) AS msg_id, topic,
        min(arrival_ts) AS arrival_ts, count(*) AS copies

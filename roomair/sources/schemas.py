@@ -62,11 +62,12 @@ TABLES = {
     "prediction_clears": PREDICTION_CLEARS,
 }
 
-#: JSON payload of a sensor uplink.  ``time`` and ``object`` keep their JSON types, so
+#: JSON payload of a sensor uplink.  ``time``, ``fCnt`` and ``object`` keep their JSON types, so
 #: an odd value (a quoted number, a list, NaN) nulls only what it stands for
 #: instead of marking the whole message malformed.
 PAYLOAD = T.StructType([
     T.StructField("deduplicationId", S),
     T.StructField("time", T.VariantType()),
+    T.StructField("fCnt", T.VariantType()),
     T.StructField("object", T.VariantType()),
 ])

@@ -39,7 +39,7 @@ def decode_uplinks(uplinks: DataFrame, keep: tuple = ()) -> DataFrame:
     ``json_ok`` is true when the payload is valid UTF-8 holding one JSON
     object and nothing else.  Metric values are read whatever the device kind;
     null, NaN or anything but a JSON number becomes null, as does a ``time``
-    that is not a string.
+    that is not a string, and a message counter that is not a whole number.
 
     The payload text and its parse are produced by a one-element ``inline``:
     predicates pushed down later cannot be rewritten into copies of the
@@ -61,6 +61,8 @@ def decode_uplinks(uplinks: DataFrame, keep: tuple = ()) -> DataFrame:
         F.when(ok, p["deduplicationId"]).alias("dedup_id"),
         F.when(ok & (F.schema_of_variant(p["time"]) == "STRING"),
                F.try_variant_get(p["time"], "$", "string")).alias("time_text"),
+        F.when(ok & (F.schema_of_variant(p["fCnt"]) == "BIGINT"),
+               F.try_variant_get(p["fCnt"], "$", "bigint")).alias("frame_count"),
         *[F.when(ok, json_number(p["object"], m)).alias(m) for m in METRICS])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roomair.operators import splits
 from roomair.operators.smote import smote
-from roomair.plans import history, live, models
+from roomair.plans import advice, history, live, models
 from tests.helpers import rows_of
 
 
@@ -273,3 +273,14 @@ def test_feedback_only_joins_the_training_part(spark, sf_mid):
     retrained = models.retrain_with_feedback(spark, sf_mid)
     assert rows_of(retrained.select("room", "timestamp", "open_window")) == held_out
     assert _balanced_accuracy(retrained.collect()) >= 0.7
+
+
+def test_new_model_review_leaves_the_saved_models(spark, sf_mid):
+    saved = models.saved_model(spark, sf_mid, "Logistic_Regression")
+    rows = models.new_model_review(spark, sf_mid).collect()
+    assert models.saved_model(spark, sf_mid, "Logistic_Regression") == saved
+    answers = advice.feedback_records(spark, sf_mid).count()
+    assert sum(r.n_answers for r in rows) == answers > 0
+    for r in rows:
+        assert abs(r.n_new_right - r.n_shown_right) <= r.n_changed <= r.n_answers
+    assert sum(r.n_new_rule for r in rows) >= 0.7 * answers
