@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomair.operators import airing, room_patterns
+from roomair.operators import airing, occupancy, room_patterns
 from roomair.plans.advice import ACTIVE_PREDICTION_SQL, ATTACH_LATEST_PREDICTION_SQL, open_advice
 from roomair.plans.readings import stored
 from roomair.session import run_folder, share_package
@@ -38,6 +38,16 @@ def advice_and_airing(spark: SparkSession, data_dir: str) -> DataFrame:
     return airing.advice_and_airing(open_advice(spark, data_dir), openings)
 
 
+def occupied_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each room was in use, told from the level of its CO2."""
+    share_package(spark)
+
+    def keep(df: DataFrame) -> DataFrame:
+        return overwrite_and_read(spark, df, run_folder(spark, "occupied_periods"))
+
+    return occupancy.occupied_periods(keep(airing.co2_moments(stored(spark, data_dir))), keep)
+
+
 def room_profiles(spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """The typical week of each room, for any period of days.
 
