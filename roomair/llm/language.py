@@ -190,20 +190,21 @@ def learn_languages(docs: DataFrame, most_docs: int = MOST_DOCS) -> Languages:
                      scripts > SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1))
 
 
-def label_languages(docs: DataFrame, languages: Languages, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``docs`` with ``lang_pred`` and ``score`` for every text.
+def label_languages(docs: DataFrame, languages: Languages, keep: list[str],
+                    into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The columns ``keep`` of ``docs``, and two more, named ``into``: every text's language and its share of the letters.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0.  Columns of ``docs`` that
+    have one of the new names are left out.
     """
-    fields = [f for f in docs.schema.fields if f.name in keep and f.name not in ("lang_pred", "score")]
-    kept = [f.name for f in fields]
+    kept = [name for name in docs.columns if name in keep and name not in into]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [languages.predict(text.as_py()) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array([name for name, _ in found], pa.string()),
-                 pa.array([score for _, score in found], pa.float64())], [*kept, "lang_pred", "score"])
+                 pa.array([score for _, score in found], pa.float64())], [*kept, *into])
 
-    schema = docs.select(*kept).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = docs.select(*kept).withColumns(dict(zip(into, (F.lit(""), F.lit(0.0))))).schema
     return docs.select(F.col("text").alias("_text"), *kept).mapInArrow(label, schema)

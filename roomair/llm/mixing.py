@@ -130,12 +130,18 @@ def draw_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: i
 
 
 def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words that the mix takes."""
+    """Per document: its size, its source's size and target, the words that the mix takes, and its ``draws``.
+
+    ``draws`` lists where the document's copies lie: the output shard that drew their
+    block, and the order there.
+    """
     known, drawn = draw_mix(docs, **options)
     row = ["source_no", "start", "size"]  # only documents without words share these
-    taken = drawn.groupBy(*row).agg(F.sum("taken").alias("taken"))
+    taken = drawn.groupBy(*row).agg(F.sum("taken").alias("taken"),
+                                    F.sort_array(F.collect_list(F.struct("shard", "place"))).alias("draws"))
     return known.join(taken, row, "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("draws", F.array().cast("array<struct<shard:long,place:long>>")).alias("draws"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 11, **options) -> DataFrame:

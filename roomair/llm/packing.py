@@ -1,17 +1,17 @@
 """Mixture-controlled packing of documents into training sequences.
 
 Documents are dealt into groups of a few megabytes of text.  Each source's documents
-are laid out in random order and cut into equal parts, one per group, so every group
-holds the sources in the proportions of the whole table, up to a document.  A group
-holds one queue per source and fills every sequence to its proportions: a source puts
-in the tokens that it is due there, and the rest of a document that is cut goes on in
-the next sequence.
+are laid out in random order and cut into equal parts, one per group; what a source
+lacks in one group, because documents stay whole here, it gives to the next.  A group
+holds one queue per source and fills every sequence by deficit round-robin: each source
+is owed its share of every sequence, and the one that is owed most puts in its next
+tokens.  Small sources wait until a piece of a useful length is due, and what is owed
+is carried from sequence to sequence.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ WIDTH = 1024
 #: The id that ends every document.
 END_ID = 0
 GROUP_BYTES = 2 << 20
+#: Pieces are shorter than this only where their document or sequence ends.
+LEAST_PIECE = 64
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, sequence_length long, source string")
 
@@ -35,45 +37,34 @@ def sequence_widths(left: int, width: int = WIDTH) -> list[int]:
                                        if left % width >> bit & 1]
 
 
-def source_parts(totals: list[int], width: int = WIDTH) -> Iterator[tuple[int, list[int]]]:
-    """For each sequence its length and the tokens that each source puts in, out of ``totals``.
-
-    Every source gets its share of the sequence; fractions of a token are carried over.
-    """
-    total = sum(totals)
-    shares, due = np.array(totals, dtype=np.int64), np.zeros(len(totals), dtype=np.int64)
-    for size in sequence_widths(total, width):
-        due += size * shares  # in fractions of a token, ``total`` to the whole
-        parts, left = [0] * len(totals), size
-        while left:
-            source = int(due.argmax())
-            part = min(max(1, int(due[source]) // total), left)
-            parts[source] += part
-            due[source] -= part * total
-            left -= part
-        yield size, parts
-
-
-def fill_sequences(queues: list[list[int]], width: int = WIDTH) -> list[tuple[int, int, int, int, int, int, int]]:
+def fill_sequences(queues: list[list[int]], width: int = WIDTH,
+                   least: int = LEAST_PIECE) -> list[tuple[int, int, int, int, int, int, int]]:
     """Fill sequences from ``queues``, lists of the documents' token counts, to the queues' proportions.
 
     Gives a row per piece: queue, document, start in it, length, sequence, offset,
     and the sequence's length.
     """
+    shares = np.array([sum(q) for q in queues], dtype=np.int64)
+    total, owed = int(shares.sum()), np.zeros(len(queues), dtype=np.int64)
     document, served, pieces = [0] * len(queues), [0] * len(queues), []
-    for sequence, (size, parts) in enumerate(source_parts([sum(q) for q in queues], width)):
+    for sequence, size in enumerate(sequence_widths(total, width)):
+        owed += size * shares  # in fractions of a token, ``total`` to the whole
         at = 0
-        for source, left in enumerate(parts):
-            while left:
-                length = queues[source][document[source]]
-                part = min(length - served[source], left)
-                pieces.append((source, document[source], served[source], part, sequence, at, size))
-                at += part
-                left -= part
-                served[source] += part
-                if served[source] == length:
-                    document[source] += 1
-                    served[source] = 0
+        while at < size:
+            source = int(owed.argmax())
+            length, start = queues[source][document[source]], served[source]
+            part = min(length - start, size - at, max(least, int(owed[source]) // total))
+            if at and pieces[-1][:2] == (source, document[source]):
+                *same, before, _, offset, _ = pieces.pop()
+                pieces.append((*same, before + part, sequence, offset, size))
+            else:
+                pieces.append((source, document[source], start, part, sequence, at, size))
+            at += part
+            owed[source] -= part * total
+            served[source] += part
+            if served[source] == length:
+                document[source] += 1
+                served[source] = 0
     return pieces
 
 
@@ -82,7 +73,7 @@ def group_numbers(sizes: DataFrame, groups: int) -> DataFrame:
 
     ``mixed`` orders the documents of the source ``name``; each group gets an equal part of its bytes.
     """
-    slices = F.shiftright("mixed", 64 - groups.bit_length())
+    slices = F.shiftright("mixed", 60 - groups.bit_length())
     totals = stored(sizes.groupBy("name").agg(F.sum("bytes").alias("total")), "pack-totals")
     middle = F.col("before") + F.col("bytes") / 2
     return running_total(sizes, "name", slices, ["mixed"], "bytes", "before").join(totals, "name").select(
@@ -90,7 +81,7 @@ def group_numbers(sizes: DataFrame, groups: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, width: int = WIDTH, group_bytes: int = GROUP_BYTES,
-                   seed: int = 5) -> DataFrame:
+                   least: int = LEAST_PIECE, seed: int = 5) -> DataFrame:
     """Pack every token of ``docs`` (``doc_id, text, source``) into sequences of at most ``width``.
 
     One row per piece: where it starts in its document, its length, the checksum of
@@ -120,7 +111,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, width: int = WIDTH, grou
         documents = list(queues.values())
         rows = []
         for source, document, start, length, sequence, offset, size in fill_sequences(
-                [[len(ids) // 4 for _, ids, _ in queue] for queue in documents], width):
+                [[len(ids) // 4 for _, ids, _ in queue] for queue in documents], width, least):
             doc_id, ids, name = documents[source][document]
             rows.append((doc_id, start, length, zlib.crc32(memoryview(ids)[4 * start:4 * (start + length)]),
                          len(ids) // 4, (key[0].as_py() << 32) + sequence, offset, size, name))

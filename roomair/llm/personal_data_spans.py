@@ -30,7 +30,7 @@ STRICT = {
 #: Wider patterns, for spellings that the strict ones miss.
 WIDE = {
     "email": (r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+\x20?[\[(]?(?:@|\bat\b)[\])]?\x20?[a-z0-9-]{1,63}+"
-              r"(?:\x20?[\[(]?(?:\.|\bdot\b)[\])]?\x20?[a-z0-9-]{2,63}+){1,4}+"),
+              r"(?:(?:\.|\x20?[\[(](?:\.|dot)[\])]\x20?|\x20?\bdot\b\x20?)[a-z0-9-]{2,63}+){1,4}+"),
     "phone": r"(?<![0-9+(.-])(?:00[0-9]{1,3}[\x20.-]?|\([0-9]{2,4}\)\x20?|[0-9]{2,4}[.-])[0-9]{3,4}[\x20.-][0-9]{3,5}(?![0-9.-])",
 }
 #: Top-level domains in common use.
@@ -104,7 +104,7 @@ def _votes(text: Column, span: Column) -> Column:
     before = F.substring(text, F.greatest(span["start"] - AROUND, F.lit(0)) + 1, F.least(span["start"], F.lit(AROUND)))
     form = F.when(is_email, body.rlike(r"(?i)@|[\[(]at[\])]|[\[(]dot[\])]") & ~body.rlike(r"@.*@")).otherwise(
         digits.between(10, 13))
-    known = F.when(is_email, body.rlike(rf"(?i)(?:{DOMAINS})$")).otherwise(body.rlike(PREFIXES))
+    known = F.when(is_email, body.rlike(rf"(?i)(?:\.|\bdot\b|[\])])\x20?(?:{DOMAINS})$")).otherwise(body.rlike(PREFIXES))
     cue = F.when(is_email, before.rlike(CUES["email"])).otherwise(before.rlike(CUES["phone"]))
     marked = body.rlike(r"[@()\[\]]|^00")
     return F.array(*[F.coalesce(v, F.lit(False)).cast("int") for v in (form, known, cue, marked)])

@@ -10,8 +10,6 @@ threshold.  Everything is a DataFrame expression on whole texts.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ BUCKETS = 1 << 14
 SMOOTHING = 1.0
 #: Mean log ratio from which a text is kept.
 THRESHOLD = -0.1
-#: About how many trusted ids go to every executor at a time.
-MOST_TRUSTED = 50_000
 WINDOW = 8
 FEWEST_WORDS = 20
 #: Most words, of a hundred, that may lie in repeated windows.
@@ -34,7 +30,7 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _buckets(hashes: str, i: Column) -> tuple[Column, Column]:
+def _buckets(hashes: str | Column, i: Column) -> tuple[Column, Column]:
     """The buckets of the word at ``i`` and of the pair that it starts."""
     word, following = F.get(hashes, i), F.get(hashes, i + 1)
     return F.pmod(word, F.lit(BUCKETS)), F.pmod(F.xxhash64(word, following), F.lit(BUCKETS))
@@ -47,26 +43,21 @@ def _positions(count: Column) -> Column:
 def bucket_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bucket, n, n_trusted``: the corpus's n-grams and those of the ``trusted`` ids, per bucket.
 
-    The last word counts as a pair with the text's end.  A trusted collection of more
-    than ``MOST_TRUSTED`` documents is counted in several passes, each over a range of
-    the ids' hashes, so the table of ids that goes to every executor is bounded.
+    The last word counts as a pair with the text's end.  Each text meets the trusted ids
+    as a list of small bucket numbers, so the corpus is read once and far less than its
+    texts is moved, however many ids are trusted.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
-    passes = max(1, -(-ids.count() // MOST_TRUSTED))
-
-    def counted(i: int) -> DataFrame:
-        some = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == i).withColumn("_trusted", F.lit(1))
-        # The first pass counts the whole corpus as well.
-        hashed = (docs.select("doc_id", "text").join(F.broadcast(some), "doc_id", "inner" if i else "left")
-                  .select("_trusted", _hashes(words_of(F.col("text"))).alias("_hashes")))
-        grams = F.flatten(F.transform(_positions(F.size("_hashes")), lambda k: F.array(*_buckets("_hashes", k))))
-        return (hashed.select("_trusted", F.explode(grams).alias("bucket")).groupBy("bucket")
-                .agg((F.lit(0).cast("long") if i else F.count("*")).alias("n"), F.count("_trusted").alias("n_trusted")))
-
-    if passes == 1:
-        return counted(0)
-    parts = [stored(counted(i), "bucket-counts-part") for i in range(passes)]
-    return reduce(DataFrame.union, parts).groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(1))
+
+    def numbers(hashes: Column) -> Column:
+        return F.flatten(F.transform(_positions(F.size(hashes)), lambda k: F.array(
+            *[bucket.cast("short") for bucket in _buckets(hashes, k)])))
+
+    # the one-element array keeps Spark from hashing the whole text anew for each word
+    grams = F.transform(F.array(_hashes(words_of(F.col("text")))), numbers)[0]
+    found = docs.select("doc_id", grams.alias("_grams")).join(ids.hint("shuffle_hash"), "doc_id", "left")
+    return (found.select("_trusted", F.explode("_grams").alias("bucket")).groupBy(F.col("bucket").cast("long").alias("bucket"))
+            .agg(F.count("*").alias("n"), F.count("_trusted").alias("n_trusted")))
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomair.llm import (language, line_windows, mixing, packing, personal_data_spans, quality, secret_spans,
                          segment_search, simhash, token_histogram, toxicity, vector_codes)
-from roomair.llm.common import share_package
+from roomair.session import share_package
 from roomair.sources.tables import table_path
 
 

@@ -8,8 +8,8 @@ from fractions import Fraction
 
 import numpy as np
 
-from roomair.llm.common import share_package
 from roomair.llm.periodic_runs import collapse_runs, periodic_runs, run_report
+from roomair.session import share_package
 
 
 def plain_runs(words: list) -> list[tuple[int, int, int]]:

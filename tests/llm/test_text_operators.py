@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from roomair.llm import (language, line_windows, mixing, packing, personal_data_spans, quality, simhash,
                          token_histogram, toxicity)
-from roomair.llm.common import share_package
 from roomair.llm.components import connected_components
 from roomair.llm.segment_search import nearest_vectors
 from roomair.llm.tokens import Encoder
+from roomair.session import share_package
 
 #: ``score`` and ``shard`` clash with names that operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, score string, shard string"
@@ -105,7 +105,7 @@ def test_sequences_keep_the_shares():
     queues = [[37] * 400, [500] * 10, [11] * 100, [3000], [1]]
     total = np.array([sum(q) for q in queues])
     inside: dict[int, np.ndarray] = {}
-    for source, _, _, length, sequence, _, size in packing.fill_sequences(queues, width=256):
+    for source, _, _, length, sequence, _, size in packing.fill_sequences(queues, width=256, least=1):
         inside.setdefault(sequence, np.zeros(len(queues)))[source] += length
         assert size <= 256
     assert sum(inside.values()).tolist() == total.tolist()
@@ -120,7 +120,7 @@ def test_groups_hold_the_shares(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     inside: dict[int, dict[str, int]] = {}
     whole: dict[str, int] = {}
-    for r in packing.pack_documents(table, tokenizers(), width=128, group_bytes=30_000).collect():
+    for r in packing.pack_documents(table, tokenizers(), width=128, group_bytes=30_000, least=1).collect():
         whole[r.source] = whole.get(r.source, 0) + r.length
         if r.sequence_length == 128:
             served = inside.setdefault(r.sequence_id, dict.fromkeys("abc", 0))
@@ -130,6 +130,25 @@ def test_groups_hold_the_shares(spark):
         assert all(abs(served[s] / 128 - whole[s] / sum(whole.values())) < 0.05 for s in "abc")
 
 
+def test_many_sources_give_pieces_of_a_useful_length():
+    pick = random.Random(7)
+    queues = [[pick.randint(1, 900)] for _ in range(2000)] + [[300] * 2000]
+    ends: dict[int, int] = {}
+    pieces = packing.fill_sequences(queues)
+    for source, document, start, length, sequence, offset, size in pieces:
+        assert length >= packing.LEAST_PIECE or start + length == queues[source][document] or offset + length == size
+        assert offset == ends.get(sequence, 0)
+        ends[sequence] = offset + length
+    # the large source keeps its share over any 50 sequences in a row
+    served = np.zeros(max(ends) + 1)
+    for source, _, _, length, sequence, _, _ in pieces:
+        served[sequence] += length * (source == 2000)
+    share = 600_000 / sum(map(sum, queues))
+    full = [s for s in sorted(ends) if ends[s] == packing.WIDTH]
+    over = np.convolve(served[full], np.ones(50), "valid") / (50 * packing.WIDTH)
+    assert np.abs(over - share).max() < 0.01
+
+
 def test_mix_targets():
     assert mixing.target_sizes([100, 100, 100], [5, 2, 1]) == pytest.approx([187.5, 75, 37.5])
     assert mixing.target_sizes([10, 100, 100], [5, 2, 1]) == pytest.approx([30, 120, 60])
@@ -252,11 +271,32 @@ def test_quality_rules(spark, docs, texts, none):
     assert quality.judge_quality(none, trusted).count() == 0
 
 
-def test_all_trusted_texts_count(docs, monkeypatch):
+def test_log_likelihood_ratio(spark, docs, texts):
+    """Bucket counts and scores against plain Python, and as few scans for many trusted ids as for few."""
+    from xxhash import xxh64_intdigest
+
+    def grams(text):
+        words = [xxh64_intdigest(w.encode(), 42) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+        for word, following in zip(words, [*words[1:], None]):
+            pair = xxh64_intdigest(word.to_bytes(8, "little"), 42)
+            if following is not None:
+                pair = xxh64_intdigest(following.to_bytes(8, "little"), pair)
+            yield word % quality.BUCKETS
+            yield pair % quality.BUCKETS
+
+    every, some = np.zeros((2, quality.BUCKETS))
+    for i, text in enumerate(texts):
+        for bucket in grams(text):
+            every[bucket] += 1
+            some[bucket] += i % 2 == 0
     trusted = docs.where("doc_id % 2 = 0").select("doc_id")
-    counts = {tuple(r) for r in quality.bucket_counts(docs, trusted).collect()}
-    monkeypatch.setattr(quality, "MOST_TRUSTED", 50)
-    assert {tuple(r) for r in quality.bucket_counts(docs, trusted).collect()} == counts
+    counts = quality.bucket_counts(docs, trusted)
+    assert {tuple(r) for r in counts.collect()} == {(b, every[b], some[b]) for b in np.flatnonzero(every)}
+    ratio = np.log((some + 1) / (some.sum() + quality.BUCKETS)) - np.log((every + 1) / (every.sum() + quality.BUCKETS))
+    for r in quality.judge_quality(docs, trusted).collect():
+        own = [ratio[b] for b in grams(texts[r.doc_id])]
+        assert r.score == pytest.approx(np.mean(own) if own else 0.0)
+        assert r.kept == (not r.base_failed and r.score >= quality.THRESHOLD)
 
 
 def test_languages_and_spans(spark, none):
@@ -361,6 +401,12 @@ def test_spelled_out_addresses_are_proposed(spark):
     assert found == {0: [(9, 34)], 1: [(9, 34)], 2: [(0, 23)]}
 
 
+def test_ordinary_prose_has_no_addresses(spark):
+    texts = ["We arrived at noon. It was late.", "She looked at him. In the end he left.", "They met at school, at ten. Us too."]
+    rows = personal_data_spans.find_personal_data(spark.createDataFrame(list(enumerate(texts * 20)), "doc_id long, text string"))
+    assert {r.spans for r in rows.collect()} == {""}
+
+
 def test_vote_reliabilities():
     pick, tally = np.random.default_rng(1), {}
     for _ in range(20_000):
@@ -400,3 +446,40 @@ def test_missing_and_shared_ids(spark):
     assert sorted(r.text for r in mixing.mixed_documents(apart).collect()) == sorted(r.text for r in apart.collect())
     assert all(r.taken == r["size"] for r in mixing.mixed_sizes(table).collect())
     assert simhash.first_of_each(table).where("doc_id is null").count() == 2
+
+
+def test_mix_shows_where_documents_lie(spark):
+    share_package(spark)
+    rows = [(i, "word " * 40, "ab"[i % 7 == 0]) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_sizes(table, block_words=400, shard_blocks=4).collect()
+    assert all(len(r.draws) == -(-r.taken // 40) for r in got)
+    shards: dict[int, list[int]] = {}
+    for r in got:
+        for draw in r.draws:
+            shards.setdefault(draw.shard, []).append(r.doc_id)
+    assert len(shards) > 5 and all(ids != sorted(ids) or len(ids) == 1 for ids in
+                                   ([i for _, i in sorted((d.place, r.doc_id) for r in got for d in r.draws if d.shard == s)] for s in shards))
+
+
+def test_pipeline(spark):
+    """All stages in a row; an empty table and columns of any name go through."""
+    pick = random.Random(9)
+    rows = []
+    for i in range(120):
+        text = "\n".join(" ".join(pick.choices(SENTENCES[i % 3].split() + [str(pick.randint(0, 99))], k=12)) for _ in range(4))
+        rows.append((i, text, ["en", "de", "fr"][i % 3] if i % 4 else None, "ab"[i % 2], float(i), "kept"))
+    rows += [(200, rows[0][1], "en", "a", 200.0, "kept"), (201, "12 34", None, "a", 201.0, "kept"), (202, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score double, lang_pred string")
+    for table in (docs, docs.where("false")):
+        kept = table
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, kept, "").checkpoint()
+            assert kept.columns == docs.columns, name
+            assert kept.where("score <> doc_id or lang_pred <> 'kept'").count() == 0
+        pieces = corpus_pipeline.STAGES[-1][1](spark, kept, "").checkpoint()
+        left = {r.doc_id for r in kept.collect()}
+        assert {r.doc_id for r in pieces.collect()} == left
+        if table is docs:
+            # the lighter of the two sources gives a little more than half of its texts
+            assert {200, 201, 202}.isdisjoint(left) and len(left) > 80

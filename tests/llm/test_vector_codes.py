@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from roomair.llm import vector_codes
-from roomair.llm.common import share_package
+from roomair.session import share_package
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, width int, vector string"
 
