@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomair.llm import language, line_windows, mixing, packing, simhash
-from roomair.llm.common import WORD, share_package, stored
+from roomair.llm.common import WORD, stored
 from roomair.llm.queries import tokenizer_folder
+from roomair.session import share_package
 from roomair.sources.tables import table_path
 
 
@@ -29,10 +30,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     With no ``lang`` to learn from, texts with letters stay and their ``lang`` stays missing.
     """
     share_package(spark)
-    found = language.label_languages(docs, language.learn_languages(docs), docs.columns)
-    known = F.col("lang_pred") != language.UNDETERMINED
+    free = "_" * (1 + max(map(len, docs.columns)))  # no column of the documents has these names
+    found = language.label_languages(docs, language.learn_languages(docs), docs.columns, (free, free + "score"))
+    known = F.col(free) != language.UNDETERMINED
     return (found.where(known | F.col("text").rlike(r"\p{L}"))
-            .withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*docs.columns))
+            .withColumn("lang", F.coalesce("lang", F.when(known, F.col(free)))).select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomair.operators.readings import ROOM
+from roomair.sources.tables import spread_out
 
 #: Price of a change of state, in variances of the room's CO2.
 CHANGE = 4.0
@@ -139,8 +140,8 @@ def occupied_periods(moments: DataFrame, keep) -> DataFrame:
     """
     at = F.unix_micros(F.col("timestamp").cast("timestamp"))
     readings = F.array_sort(F.collect_list(F.struct(at.alias("at"), "co2")))
-    days = keep(moments.groupBy(ROOM, F.to_date("timestamp").alias("day")).agg(readings.alias("r"))
-                .select(ROOM, "day", F.col("r.at").alias("at"), F.col("r.co2").alias("co2")))
+    days = spread_out(keep(moments.groupBy(ROOM, F.to_date("timestamp").alias("day")).agg(readings.alias("r"))
+                .select(ROOM, "day", F.col("r.at").alias("at"), F.col("r.co2").alias("co2"))))
     rooms = room_levels(moments)
     for search in range(SEARCHES):
         rooms = keep(rooms)

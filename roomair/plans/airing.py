@@ -11,6 +11,7 @@ from roomair.plans.advice import ACTIVE_PREDICTION_SQL, ATTACH_LATEST_PREDICTION
 from roomair.plans.readings import stored
 from roomair.session import run_folder, share_package
 from roomair.sources.sinks import overwrite_and_read
+from roomair.sources.tables import spread_out
 
 
 def _moments_and_openings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -29,7 +30,7 @@ def air_exchange_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     share_package(spark)
     moments, openings = _moments_and_openings(spark, data_dir)
     curves = airing.opening_curves(moments, openings)
-    return airing.air_exchange_rates(overwrite_and_read(spark, curves, run_folder(spark, "opening_curves")))
+    return airing.air_exchange_rates(spread_out(overwrite_and_read(spark, curves, run_folder(spark, "opening_curves"))))
 
 
 def advice_and_airing(spark: SparkSession, data_dir: str) -> DataFrame:
