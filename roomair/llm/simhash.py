@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash, with pivot distance tables.
 
 Fingerprints within the bit distance agree in all but a few of a row of bit
-blocks, so equal pairs of blocks bring candidates together.  A table holds every
+blocks, so equal choices of blocks bring candidates together.  A table holds every
 fingerprint's distance to a set of reference fingerprints.  Two fingerprints can't
 be closer than their largest difference in that table, which discards almost all
 unrelated candidates; only the survivors are compared.  Equal fingerprints are one
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,12 @@ SHINGLE = 4
 MOST_BITS = 4
 SEED = 42
 PIVOTS = 8
+#: How many compared pairs cost as much as one more key to shuffle.
+PAIRS_PER_KEY = 10
+#: From about this many fingerprints on, a key's pairs cost more than the points around them.
+CROWD = 4096
+#: One of so many fingerprints is looked at to find the crowded keys.
+WATCHED = 64
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
@@ -60,35 +67,82 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def block_pairs(blocks: int) -> list[int]:
-    """Bit masks of all pairs of ``blocks`` nearly equal blocks of 64 bits."""
+def agreeing_blocks(blocks: int, most_bits: int = MOST_BITS) -> list[int]:
+    """Bit masks: every choice of all but ``most_bits`` of ``blocks`` nearly equal blocks of 64 bits."""
     edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    return [_signed(a | b) for a, b in combinations(masks, 2)]
+    return [_signed(sum(chosen)) for chosen in combinations(masks, blocks - most_bits)]
 
 
-def close_pairs(classes: DataFrame, most_bits: int = MOST_BITS, pivots: int = PIVOTS) -> DataFrame:
-    """``a, b``: the pairs of different fingerprints (``bits``) at ``most_bits`` or fewer.
+def blocks_for(rows: int, most_bits: int = MOST_BITS) -> int:
+    """The number of blocks that finds the close pairs of ``rows`` fingerprints with least work.
 
-    With two blocks more than bits may differ, every such pair agrees in at least
-    two blocks.
+    More blocks mean more keys per fingerprint but longer ones, which fewer unrelated
+    fingerprints share.  The close pairs found are the same for any number.
     """
-    references = [F.xxhash64(F.lit(i)) for i in range(pivots)]
-    table = classes.select("bits", *[F.bit_count(F.col("bits").bitwiseXOR(p)).cast("byte").alias(f"to_{i}")
-                                           for i, p in enumerate(references)])
-    keys = F.array(*[F.struct(F.lit(i).alias("blocks"), F.col("bits").bitwiseAND(F.lit(mask)).alias("part"))
-                     for i, mask in enumerate(block_pairs(most_bits + 2))])
-    keyed = table.withColumn("key", F.explode(keys)).select("*", "key.*").drop("key")
-    left, right = keyed.alias("l"), keyed.alias("r")
+    def work(blocks: int) -> float:
+        strangers = rows / 2 ** (64 * (blocks - most_bits) / blocks)
+        return comb(blocks, most_bits) * (PAIRS_PER_KEY + strangers)
+
+    return min(range(most_bits + 2, most_bits + 9), key=work)
+
+
+def midpoint_links(dense: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """``a, b``: links that connect all fingerprints (``bits``) at ``most_bits`` or fewer, without their pairs.
+
+    Two fingerprints are that close exactly if some point lies within half the distance
+    of both.  Every fingerprint names the points around it, and those that name the same
+    point are linked to the smallest of them.  A point has a fixed number of neighbours,
+    so no group grows with the data, however many fingerprints crowd together.
+    """
+    flips = [(_signed(sum(1 << i for i in chosen)), 2 * size <= most_bits)
+             for size in range((most_bits + 1) // 2 + 1) for chosen in combinations(range(64), size)]
+    inner = F.lit([mask for mask, near in flips if near])
+    points = dense.select("bits", F.explode(inner).alias("flip"), F.lit(True).alias("near"))
+    if most_bits % 2:  # one of the two may lie a bit further from the point than the other
+        outer = F.lit([mask for mask, near in flips if not near])
+        points = points.union(dense.select("bits", F.explode(outer), F.lit(False)))
+    around = (points.groupBy(F.col("bits").bitwiseXOR(F.col("flip")).alias("point"))
+              .agg(F.min(F.when(F.col("near"), F.col("bits"))).alias("b"), F.collect_list("bits").alias("all")))
+    return around.where("size(all) > 1").select(F.explode("all").alias("a"), "b").where("a != b").distinct()
+
+
+def close_links(classes: DataFrame, most_bits: int = MOST_BITS, pivots: int = PIVOTS,
+                crowd: int = CROWD) -> DataFrame:
+    """``a, b``: links between different fingerprints (``bits``) at ``most_bits`` or fewer.
+
+    Every such pair agrees in all but ``most_bits`` blocks, and those blocks are the keys
+    that bring it together.  Keys of about ``crowd`` fingerprints or more, as thousands of
+    variants of one page give, don't compare all their pairs but go by :func:`midpoint_links`,
+    which connects the same fingerprints.  A share of the fingerprints tells which keys
+    are crowded; that only chooses between the two ways.
+    """
+    masks = agreeing_blocks(blocks_for(classes.count(), most_bits), most_bits)
+    bits = F.col("bits")
+    keys = F.array(*[F.xxhash64(F.lit(i), bits.bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
+    distances = [F.shiftleft(F.bit_count(bits.bitwiseXOR(F.xxhash64(F.lit(i)))).cast("long"), 7 * i)
+                 for i in range(pivots)]
+    table = reduce(Column.bitwiseOR, distances)  # the distances to the pivots, seven bits each
+    keyed = classes.select("bits", table.alias("table"), F.explode(keys).alias("key"))
+    seen = keyed.where(F.pmod(F.xxhash64("bits"), F.lit(WATCHED)) == 0)
+    crowded = stored(seen.groupBy("key").count().where(F.col("count") * WATCHED >= crowd).select("key"), "crowded-keys")
+    sparse = keyed
+    if not crowded.isEmpty():
+        sparse = keyed.join(crowded, "key", "left_anti")
+    left, right = sparse.alias("l"), sparse.alias("r")
 
     def within(i: int) -> Column:
-        return F.abs(F.col(f"l.to_{i}") - F.col(f"r.to_{i}")) <= most_bits
+        to = [F.shiftright(F.col(f"{side}.table"), 7 * i).bitwiseAND(F.lit(127)) for side in "lr"]
+        return F.abs(to[0] - to[1]) <= most_bits
 
     near = reduce(Column.__and__, map(within, range(pivots)))
     exact = F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= most_bits
-    same = (F.col("l.blocks") == F.col("r.blocks")) & (F.col("l.part") == F.col("r.part"))
-    return (left.join(right, same & (F.col("l.bits") < F.col("r.bits")) & near & exact)
-            .select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")).distinct())
+    pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.bits") < F.col("r.bits")) & near & exact)
+             .select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")).distinct())
+    if sparse is keyed:
+        return pairs
+    dense = keyed.join(crowded, "key", "left_semi").select("bits").distinct()
+    return pairs.union(midpoint_links(dense, most_bits))
 
 
 def fingerprint_groups(marked: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
@@ -98,7 +152,7 @@ def fingerprint_groups(marked: DataFrame, most_bits: int = MOST_BITS) -> DataFra
     ``most_bits`` differing bits, ``component_id`` the group's smallest ``doc_id``.
     """
     classes = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("id")), "fingerprint-classes")
-    linked = connected_components(close_pairs(classes, most_bits))
+    linked = connected_components(close_links(classes, most_bits))
     groups = stored(classes.join(linked, classes["bits"] == linked["node"], "left")
                     .select("bits", "id", F.coalesce("component", "bits").alias("group")), "fingerprint-groups")
     names = groups.groupBy("group").agg(F.min("id").alias("component_id"))
