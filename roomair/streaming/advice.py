@@ -9,7 +9,8 @@ click), and their inputs may arrive in any order.  Each micro-batch therefore
    replay, so nothing lands twice), partitioned by source and day,
 2. works out which keys the new rows can change — the (room, UTC hour)
    buckets for advice, and for outcomes the clicks of those buckets plus the
-   clicks up to ten minutes before a new reading of their room —
+   clicks from ten minutes before a new reading until the room's next days with
+   readings —
 3. recomputes exactly those keys with the batch operators, reading only the
    days they can use (the buckets' days for advice; for outcomes the click's
    day through the end of its wait and the day of its anchor, the room's latest
@@ -198,19 +199,35 @@ def _reading_days_needed(spark: SparkSession, folder: str, todo: DataFrame, wait
     return found.select("room_key", F.explode(days).alias("day")).distinct()
 
 
+def _days_changed(spark: SparkSession, folder: str, readings: DataFrame, last_click: dt.date | None,
+                  wait_minutes: int) -> DataFrame:
+    """``room_key, click_day, _since``: the days whose clicks from ``_since`` on new ``readings`` can change.
+
+    A click uses the room's latest earlier reading, the minute before that one, and the
+    wait after the click.  So a reading changes nothing after the room's next readings;
+    the second day with readings after its own is a safe end.
+    """
+    in_order = Window.partitionBy("room_key").orderBy("day")
+    ends = _reading_days(spark, folder).select("room_key", "day", F.lead("day", 2).over(in_order).alias("_end"))
+    since = F.col("_t") - F.expr(f"INTERVAL {wait_minutes} MINUTES")
+    new = (readings.groupBy(F.upper(F.trim("classroom_number")).alias("room_key"), F.to_date("timestamp").alias("day"))
+           .agg(F.min("timestamp").alias("_t")).withColumn("_since", since).withColumn("_start", F.to_date("_since")))
+    end = F.greatest("_start", F.coalesce("_end", F.lit(last_click).cast("date")))
+    return (new.join(ends, ["room_key", "day"])
+            .select("room_key", "_since", F.explode(F.sequence("_start", end)).alias("click_day"))
+            .groupBy("room_key", "click_day").agg(F.min("_since").alias("_since")))
+
+
 def outcomes_batch(folder: str, wait_minutes: int = 10):
     """foreachBatch body maintaining the airing outcomes upsert log."""
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         land(batch, batch_id, folder)
-        wait = F.expr(f"INTERVAL {wait_minutes} MINUTES")
         touched = touched_buckets(batch)
-        first_new = (_of(batch, "reading")
-                     .groupBy(F.upper(F.trim("classroom_number")).alias("room_key"))
-                     .agg(F.min("timestamp").alias("_t")))
+        new_readings = _of(batch, "reading")
         # clicks a new reading can change lie at most a wait before it; their UTC
         # day is at most one day before the reading's local day
-        earliest = first_new.agg(F.min("_t")).first()[0]
+        earliest = new_readings.agg(F.min("timestamp")).first()[0]
         from_day = None if earliest is None else (earliest - dt.timedelta(days=1)).date()
         click_days = _days(_of(batch, "click"), "clicked_ts") + _days(touched, "bucket")
         clicks = (landed(spark, folder, "click", batch.schema, click_days, from_day)
@@ -220,9 +237,10 @@ def outcomes_batch(folder: str, wait_minutes: int = 10):
                   .withColumn("c", wall_clock(F.col("clicked_ts"))))
         new_clicks = _of(batch, "click").select("click_id")
         by_advice = clicks.join(touched, ["room_key", "bucket"], "left_semi").select("click_id")
-        by_reading = (clicks.join(first_new, "room_key")
-                      .where(F.col("c") >= F.col("_t") - wait)
-                      .select("click_id"))
+        last_click = clicks.agg(F.to_date(F.max("c"))).first()[0]
+        changed = _days_changed(spark, folder, new_readings, last_click, wait_minutes)
+        by_reading = (clicks.withColumn("click_day", F.to_date("c")).join(changed, ["room_key", "click_day"])
+                      .where(F.col("c") >= F.col("_since")).select("click_id"))
         affected = new_clicks.unionByName(by_advice).unionByName(by_reading).distinct()
         todo = clicks.join(affected, "click_id", "left_semi").checkpoint(eager=True)
         periods = periods_for(spark, folder, todo.select("room_key", "bucket").distinct(), batch.schema)

@@ -83,6 +83,34 @@ def test_restart_with_late_files(spark, sf_small, scratch_dir):
     assert len(rows) == len(set(rows))
 
 
+def test_distinct_minutes_after_a_restart_appear_once(spark, sf_small, scratch_dir):
+    landing, folder = _landing(spark, sf_small, scratch_dir, [1]), os.path.join(scratch_dir, "minutes")
+    early = rows_of(streams.stream_distinct_minutes(spark, landing, folder))
+    _landing(spark, sf_small, scratch_dir, [0, 2, 3])
+    rows = rows_of(streams.stream_distinct_minutes(spark, landing, folder))
+    assert len(early) < len(rows) == len(set(rows))
+    assert rows == rows_of(live.sensor_readings(spark, sf_small).select("room", "local_minute").distinct())
+
+
+def test_a_late_reading_changes_clicks_only_until_the_next_readings(spark, scratch_dir):
+    import datetime as dt
+
+    from roomair.sources import schemas
+    from roomair.streaming import advice as sa
+    days = [dt.date(2024, 1, d) for d in (1, 2, 5, 9, 20)]
+    readings = spark.createDataFrame(
+        [(i, dt.datetime.combine(d, dt.time(8)), 900.0, 21.0, 45.0, "R1") for i, d in enumerate(days)],
+        schemas.STORED_READINGS)
+    sa.land(readings.withColumn("source", F.lit("reading")), 0, scratch_dir)
+
+    def changed(day):
+        late = readings.where(F.to_date("timestamp") == F.lit(day))
+        return sorted(r.click_day for r in sa._days_changed(spark, scratch_dir, late, dt.date(2024, 1, 22), 10).collect())
+
+    assert changed(days[0]) == [dt.date(2024, 1, d) for d in range(1, 6)]
+    assert changed(days[4]) == [dt.date(2024, 1, d) for d in (20, 21, 22)]
+
+
 def test_ingest_restart_does_not_repeat(spark, sf_small, scratch_dir):
     landing = _landing(spark, sf_small, scratch_dir, [0, 2])
     folder = os.path.join(scratch_dir, "ingest")
