@@ -20,6 +20,7 @@ BUCKETS = 1 << 14
 SMOOTHING = 1.0
 #: Mean log ratio from which a text is kept.
 THRESHOLD = -0.1
+#: Words in a window, a power of two.
 WINDOW = 8
 FEWEST_WORDS = 20
 #: Most words, of a hundred, that may lie in repeated windows.
@@ -30,10 +31,13 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _buckets(hashes: str | Column, i: Column) -> tuple[Column, Column]:
-    """The buckets of the word at ``i`` and of the pair that it starts."""
-    word, following = F.get(hashes, i), F.get(hashes, i + 1)
-    return F.pmod(word, F.lit(BUCKETS)), F.pmod(F.xxhash64(word, following), F.lit(BUCKETS))
+def _joined(hashes: str | Column, apart: int) -> Column:
+    """Each hash combined with the one ``apart`` places on; at the end it stands alone."""
+    return F.zip_with(hashes, F.slice(hashes, apart + 1, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
+
+
+def _bucket(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(BUCKETS))
 
 
 def _positions(count: Column) -> Column:
@@ -50,8 +54,7 @@ def bucket_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("_trusted", F.lit(1))
 
     def numbers(hashes: Column) -> Column:
-        return F.flatten(F.transform(_positions(F.size(hashes)), lambda k: F.array(
-            *[bucket.cast("short") for bucket in _buckets(hashes, k)])))
+        return F.transform(F.concat(hashes, _joined(hashes, 1)), lambda h: _bucket(h).cast("short"))
 
     # the one-element array keeps Spark from hashing the whole text anew for each word
     grams = F.transform(F.array(_hashes(words_of(F.col("text")))), numbers)[0]
@@ -75,17 +78,22 @@ def log_ratios(counts: DataFrame) -> DataFrame:
 
 
 def text_rules(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the plain counts and ``base_failed``, with ``_hashes`` for the score."""
+    """``doc_id``, the plain counts and ``base_failed``, with ``_hashes`` and ``_pairs`` for the score."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = docs.select("doc_id", "text", words_of(F.col("text")).alias("_words")).select(
+    # columns of their own, so that no text is split into words or lines twice
+    counted = docs.select("doc_id", "text", words_of(F.col("text")).alias("_words"), lines.alias("_lines")).select(
         "doc_id", _hashes(F.col("_words")).alias("_hashes"), F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"))
-    windows = F.transform(_positions(F.size("_hashes") - (WINDOW - 1)),
-                          lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(WINDOW)]))
-    counted = counted.withColumn("_windows", windows)
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
+    counted = counted.withColumn("_pairs", _joined("_hashes", 1)).withColumn("_windows", F.col("_pairs"))
+    width = 2
+    while width < WINDOW:  # two windows side by side make one of twice the width
+        counted = counted.withColumn("_windows", _joined("_windows", width))
+        width *= 2
+    full = F.greatest(F.size("_hashes") - (WINDOW - 1), F.lit(0))
+    counted = counted.withColumn("_windows", F.slice("_windows", 1, full))
     # Only texts with a repeated window sort them, to find where the repeated ones lie.
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     counted = counted.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform(
@@ -112,11 +120,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     ratios = stored(log_ratios(counts), "log-ratios")
     rules = text_rules(docs).join(F.broadcast(ratios))
 
-    def value(i: Column) -> Column:
-        word, pair = _buckets("_hashes", i)
-        return F.get("ratios", word.cast("int")) + F.get("ratios", pair.cast("int"))
-
-    total = F.aggregate(_positions(F.size("_hashes")), F.lit(0.0), lambda s, i: s + value(i))
+    total = F.aggregate(F.concat("_hashes", "_pairs"), F.lit(0.0),
+                        lambda s, h: s + F.get("ratios", _bucket(h).cast("int")))
     score = F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).otherwise(0.0)
     return (rules.withColumn("score", score).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-            .drop("_hashes", "ratios"))
+            .drop("_hashes", "_pairs", "ratios"))
