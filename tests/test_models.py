@@ -202,6 +202,25 @@ def test_neighbours_with_crowded_cells(spark):
         assert len(dist) == 5 and max(dist) <= kth + 1e-12
 
 
+def test_neighbour_search_visits_few_cells(spark):
+    from roomair.operators.neighbours import Cells, nearest
+    rng = np.random.default_rng(11)
+    pts = np.round(rng.normal(size=(20_000, 4)), 3)
+    pts[:500, 0] = 0.0
+    cells = Cells(pts[::5], 100)
+    own = cells.of(pts)
+    assert np.bincount(own, minlength=cells.count).max() < 1_000
+    ids = np.arange(len(pts))
+    _, _, distance = nearest(pts[:200], ids[:200], pts, ids, 5)
+    reach = distance.reshape(200, 5)[:, -1]
+    point, cell = cells.within(pts[:200], reach)
+    assert len(point) < 200 * cells.count / 4
+    # every point within reach lies in a visited cell
+    visited = set(zip(point.tolist(), cell.tolist()))
+    gaps = np.sqrt(((pts[:200, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    assert all((i, own[j]) in visited for i, j in zip(*np.nonzero(gaps <= reach[:, None])))
+
+
 def test_split_shares_on_a_larger_table(spark, sf_big):
     table = history.build_training_table(spark, sf_big)
     n = table.count()
