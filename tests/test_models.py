@@ -221,6 +221,14 @@ def test_neighbour_search_visits_few_cells(spark):
     assert all((i, own[j]) in visited for i, j in zip(*np.nonzero(gaps <= reach[:, None])))
 
 
+def test_forest_rows_are_spread(spark, monkeypatch):
+    from roomair.operators import models as mdl
+    monkeypatch.setattr(mdl, "FOREST_ROWS", 1_000)
+    rows = spark.range(20_000).select((F.col("id") % 7).alias("a"), F.lit(1).alias("b")).coalesce(1)
+    sizes = mdl.spread_for_forest(rows).rdd.glom().map(len).collect()
+    assert sum(sizes) == 20_000 and max(sizes) <= 1_100
+
+
 def test_split_shares_on_a_larger_table(spark, sf_big):
     table = history.build_training_table(spark, sf_big)
     n = table.count()
