@@ -176,6 +176,13 @@ def test_copy_numbering_with_a_large_group_of_copies(spark):
     assert abs(share - 0.3) < 0.03
 
 
+def test_copies_are_counted_before_rows_are_shuffled(spark):
+    numbered = splits.with_copy_index(spark.range(1000).selectExpr("id % 10 AS a"))
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Window" not in plan and "Join" not in plan
+    assert numbered.groupBy("a").agg({"_copy": "max"}).distinct().count() == 10
+
+
 def test_duration_model_reload(spark, sf_mid):
     from pyspark.ml import PipelineModel
     model, test = models.duration_regressor(spark, sf_mid)
