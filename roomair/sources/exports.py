@@ -41,7 +41,8 @@ def sensor_history(co2_export: DataFrame, temp_export: DataFrame, devices: DataF
     temp = temp_export.select(F.lit("temperature").alias("export"), "export_file", "dev_eui", "time",
                               F.lit(None).cast("double").alias("co2"), "temperature",
                               F.lit(None).cast("double").alias("humidity"))
-    both = co2.unionByName(temp).withColumn("minute_ts", written_minute(F.col("time")))
+    # in a one-element ``inline``, so that no filter repeats the parsing
+    both = co2.unionByName(temp).select("*", F.inline(F.array(F.struct(written_minute(F.col("time")).alias("minute_ts")))))
     return (both.where(F.col("minute_ts").isNotNull())
             .join(device_rooms(devices), "dev_eui", "left")
             .select(*EXPORT_COLUMNS))

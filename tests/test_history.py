@@ -76,3 +76,15 @@ def test_csv_readers_round_trip(spark, sf_small, scratch_dir):
     assert rows_of(temp_csv) == rows_of(blank(temp))
     w = exports.read_weather_csv(spark, os.path.join(scratch_dir, "weather"))
     assert rows_of(exports.weather_hours(w)) == rows_of(exports.weather_hours(weather))
+
+
+def test_written_times_are_parsed_once(spark):
+    from roomair.sources import exports, schemas
+    times = ["2024-03-06T01:00:09.349532+01:00", "2024-03-06 01:00Z", " 2024-03-06T01:00 ", "2024-03-06T01:00:75", "2024-03-06",
+             "2024-13-06T01:00:00", None]
+    co2 = spark.createDataFrame([(t, "d", 500.0, 20.0, 40.0, "recent") for t in times],
+                                "time string, dev_eui string, co2 double, temperature double, humidity double, export_file string")
+    devices = spark.createDataFrame([("d", "r")], "dev_eui string, room string")
+    history = exports.sensor_history(co2, spark.createDataFrame([], schemas.TEMP_EXPORT), devices)
+    assert [str(r["minute_ts"]) for r in history.collect()] == ["2024-03-06 01:00:00"] * 3
+    assert history._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
