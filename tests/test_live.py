@@ -122,3 +122,12 @@ def test_payloads_are_read_by_json_type(spark):
     got = {r.msg_id: r for r in decode_uplinks(rows).collect()}
     assert [(got[i].json_ok, got[i].time_text, got[i].co2) for i in range(len(cases))] == list(cases.values())
     assert got[0].tvoc is None and got[0].humidity is None and got[0].temperature is None
+
+
+def test_payloads_and_their_times_are_checked_once(spark, sf_small):
+    from roomair.sources import uplinks as up
+    from roomair.sources.tables import read_table
+    readings = up.readings(read_table(spark, sf_small, "uplinks"), read_table(spark, sf_small, "devices"))
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("isValid") == 1
+    assert plan.count(r"(Z|[+-]\d{2}(:?\d{2})?)$") == 1
