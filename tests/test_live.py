@@ -131,3 +131,18 @@ def test_payloads_and_their_times_are_checked_once(spark, sf_small):
     plan = readings._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("isValid") == 1
     assert plan.count(r"(Z|[+-]\d{2}(:?\d{2})?)$") == 1
+
+
+def test_members_of_a_message_share_one_conversion(spark):
+    from roomair.sources.uplinks import decode_uplinks
+    # messages made up for this test
+    texts = ['{"object": {"co2": 400, "temperature": 21.5, "humidity": "40", "tvoc": true, "ambient_temp": null}}',
+             '{"object": {"co2": NaN, "tvoc": 1e3, "other": "text"}}', '{"object": [1]}', '{"object": 7}', '{}', 'no json']
+    rows = spark.createDataFrame([(i, None, "a/device/b/event/up", bytearray(t.encode())) for i, t in enumerate(texts)],
+                                 "msg_id long, arrival_ts timestamp, topic string, payload binary")
+    decoded = decode_uplinks(rows)
+    got = {r.msg_id: (r.co2, r.temperature, r.humidity, r.tvoc, r.ambient_temp) for r in decoded.collect()}
+    none = (None,) * 5
+    assert got == {0: (400.0, 21.5, None, None, None), 1: (None, None, None, 1000.0, None), 2: none, 3: none, 4: none, 5: none}
+    # written out for each member, the compiled code is too long for Java to compile it further
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("DoubleType") <= 2
