@@ -117,3 +117,9 @@ def test_matches_sql(spark, data_dir, name):
     assert rows_of(job(spark, data_dir)) == duck_rows(data_dir, sql, ["prediction_log", "prediction_clears",
                                                                       "advice_clicks", "feedback_answers",
                                                                       "stored_readings"])
+
+
+def test_answers_are_matched_with_the_log_once(spark, sf_small):
+    # what follows reads the matched answers, not the log again
+    assert not any("prediction_log" in f for f in advice.feedback_records(spark, sf_small).inputFiles())
+    assert not any("prediction_log" in f for f in advice.airing_outcomes(spark, sf_small).inputFiles())
