@@ -123,3 +123,9 @@ def test_answers_are_matched_with_the_log_once(spark, sf_small):
     # what follows reads the matched answers, not the log again
     assert not any("prediction_log" in f for f in advice.feedback_records(spark, sf_small).inputFiles())
     assert not any("prediction_log" in f for f in advice.airing_outcomes(spark, sf_small).inputFiles())
+
+
+def test_judged_advice_reads_the_log_once(spark, sf_small):
+    judged = advice.judged_advice(spark, sf_small)
+    assert not any("prediction_log" in f for f in judged.inputFiles())
+    assert judged.count() == advice.feedback_records(spark, sf_small).count() > 0
