@@ -144,5 +144,5 @@ def test_members_of_a_message_share_one_conversion(spark):
     got = {r.msg_id: (r.co2, r.temperature, r.humidity, r.tvoc, r.ambient_temp) for r in decoded.collect()}
     none = (None,) * 5
     assert got == {0: (400.0, 21.5, None, None, None), 1: (None, None, None, 1000.0, None), 2: none, 3: none, 4: none, 5: none}
-    # written out for each member, the compiled code is too long for Java to compile it further
+    # a conversion written out for each member takes longer
     assert decoded._jdf.queryExecution().optimizedPlan().toString().count("DoubleType") <= 2
