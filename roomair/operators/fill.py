@@ -8,8 +8,9 @@ work in two levels:
    bucket that never decreases along the order (the hour of the time column by
    default), so every task holds one room-hour;
 2. a small table with one row per ``(room, segment)`` carries the last (or
-   first) known value across segments with a window over segments, and is
-   joined back on ``(room, segment)``.
+   first) known value across segments with a window over segments, and comes
+   back to each ``(room, segment)`` as a row before all others (the rolling mean
+   joins it).
 
 The result equals a single window over the whole room.
 
@@ -20,6 +21,8 @@ recomputed per row and must be avoided).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,28 +87,31 @@ def _carry_fill(df: DataFrame, cols: Sequence[str], partition_by: Sequence[str],
     ``order`` is ascending and starts with the column the segment is derived
     from.  Only the window shuffles the rows; the per-segment table comes from
     a partial aggregate of the input (``max_by`` / ``min_by`` over the order).
+    What earlier segments pass on to a segment with gaps walks in front of its
+    own rows, so one window fills them and nothing is joined back.
     """
     part = list(partition_by)
     walk = order if forward else _reverse(order)
     keyed = df.withColumn("_seg", segment)
-    w_local = (Window.partitionBy(*part, "_seg").orderBy(*[_sort_col(*o) for o in walk])
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = keyed.select("*", *[F.last(c, ignorenulls=True).over(w_local).alias(f"_ff_{c}") for c in cols])
     # one row per (partition, segment): the segment's last known value per column
     # in the walking direction
     pick = F.max_by if forward else F.min_by
     key = _order_key(order)
     summary = keyed.groupBy(*part, "_seg").agg(
+        F.bool_or(reduce(or_, [F.col(c).isNull() for c in cols])).alias("_gaps"),
         *[pick(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"_seg_{c}") for c in cols])
     seg_name, seg_asc, seg_nl = walk[0]
     w_seg = (Window.partitionBy(*part).orderBy(_sort_col("_seg", seg_asc, seg_nl))
              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(*part, "_seg",
-                           *[F.last(f"_seg_{c}", ignorenulls=True).over(w_seg).alias(f"_carry_{c}")
-                             for c in cols])
-    joined = _null_safe_join(local, carry, part + ["_seg"])
-    filled = {c: F.coalesce(F.col(c), F.col(f"_ff_{c}"), F.col(f"_carry_{c}")) for c in cols}
-    return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])
+    carry = (summary.select(*part, "_seg", F.lit(False).alias("_own"), "_gaps",
+                            *[F.last(f"_seg_{c}", ignorenulls=True).over(w_seg).alias(c) for c in cols])
+             .where("_gaps").drop("_gaps"))
+    both = keyed.withColumn("_own", F.lit(True)).unionByName(carry, allowMissingColumns=True)
+    w_local = (Window.partitionBy(*part, "_seg").orderBy("_own", *[_sort_col(*o) for o in walk])
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    filled = both.select("_own", *[F.last(c, ignorenulls=True).over(w_local).alias(c) if c in cols else c
+                                   for c in df.columns])
+    return filled.where("_own").drop("_own")
 
 
 def forward_fill(df: DataFrame, cols: Sequence[str], partition_by: Sequence[str],
