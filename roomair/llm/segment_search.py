op6_nearest_embeddings: score pairs with matrix products

Symptom: the exact search for the nearest vectors used far more Python CPU time than its arithmetic needs.
Evidence: when most pairs survive the segment bounds, the search copied both vectors of every pair before multiplying them, and sorted all pairs; on 51,282 vectors this took 1,036 of 1,274 task seconds per input GB.
Fix: the bounds of all levels and the scores of the survivors are matrix products over blocks, and only scores that can be among a query's ten best are sorted.
Effect: at 0.6 GB of input CPU 183 -> 140 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5503 -> 677 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 196 -> 21 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 0.6 GB of input CPU 170 -> 128 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,8 @@ Vectors are cut into segments, coarsely and finely, and each segment is summed u
 its mean and deviation.  These bound the distance of two vectors from below, and with
 their lengths known, their inner product from above.  Pairs whose bound can't reach
 the query's tenth best score so far are dropped level by level; exact scores are
-computed for the survivors alone.
+computed for the vectors that survive for a query, with one matrix product for
+several queries.
 """
 
 from __future__ import annotations
@@ -35,23 +36,30 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                  count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of (query, id, score): the ``count`` best of ``vectors`` for each query, ties to smaller ids."""
+    """Rows of (query, id, score): the ``count`` best of ``vectors`` for each query, ties to smaller ids.
+
+    Bounds and scores are matrix products.  Most pairs may survive all bounds, and
+    copying the vectors of every pair costs many times more than multiplying them.
+    """
     levels = [(segment_statistics(queries, n), segment_statistics(vectors, n)) for n in LEVELS]
     reach = np.full(len(queries), -np.inf)
     best = [np.zeros(0, dtype=np.int64)] * 3
     for first in range(0, len(vectors), STEP):
-        part = slice(first, first + STEP)
         found = [best]
         for some in range(0, len(queries), STEP // 2):
             rows = slice(some, some + STEP // 2)
-            bound = levels[0][0][rows] @ levels[0][1][part].T
-            query, at = np.nonzero((bound + 1 >= reach[rows, None]) & (query_ids[rows, None] != ids[None, part]))
-            query, at = query + some, at + first
-            for of_query, of_vector in levels[1:]:
-                stay = np.einsum("ij,ij->i", of_query[query], of_vector[at]) + 1 >= reach[query]
-                query, at = query[stay], at[stay]
-            score = np.einsum("ij,ij->i", queries[query], vectors[at]).astype(np.int64)
-            found.append([query, ids[at], score])
+            least = reach[rows, None]
+            near = np.arange(first, min(first + STEP, len(vectors)))
+            pairs = query_ids[rows, None] != ids[None, near]
+            for of_query, of_vector in levels:
+                pairs &= of_query[rows] @ of_vector[near].T + 1 >= least
+                stay = pairs.any(axis=0)
+                near, pairs = near[stay], pairs[:, stay]
+            score = np.where(pairs, queries[rows] @ vectors[near].T, -np.inf)
+            if len(near) > count:  # of these, a query needs its best ``count`` and what ties with the last of them
+                least = np.maximum(least, np.partition(score, -count, axis=1)[:, [-count]])
+            query, at = np.nonzero(pairs & (score >= least))
+            found.append([query + some, ids[near[at]], score[query, at].astype(np.int64)])
         query, near, score = (np.concatenate(c) for c in zip(*found))
         order = np.lexsort((near, -score, query))
         query, near, score = query[order], near[order], score[order]

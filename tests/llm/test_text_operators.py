@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ import corpus_pipeline
 from roomair.llm import (language, line_windows, mixing, packing, personal_data_spans, quality, simhash,
                          token_histogram, toxicity)
 from roomair.llm.components import connected_components
-from roomair.llm.segment_search import nearest_vectors
+from roomair.llm.segment_search import nearest_vectors, search_block
 from roomair.llm.tokens import Encoder
 from roomair.session import share_package
 
@@ -434,6 +435,32 @@ def test_nearest_vectors(spark, none):
     assert nearest_vectors(none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).count() == 0
 
 
+def test_search_block_with_copies_and_shared_ids():
+    numbers = np.random.default_rng(6)
+    centres = numbers.integers(-3000, 3000, size=(8, 20))
+    vectors = (centres[numbers.integers(0, 8, 1500)] + numbers.integers(-200, 200, size=(1500, 20))).astype(float)
+    vectors[numbers.random(1500) < 0.2] = vectors[3]
+    vectors[11] = 0
+    ids = np.arange(1500)
+    ids[40:50] = ids[30:40]
+    asked = np.arange(0, 1500, 5)
+    found = zip(*(c.tolist() for c in search_block(vectors[asked], ids[asked], vectors, ids)))
+    scores = (vectors[asked] @ vectors.T).astype(int).tolist()
+    want = [(q, i, -s) for q, row in enumerate(scores)
+            for s, i in sorted((-s, i) for s, i in zip(row, ids.tolist()) if i != ids[asked[q]])[:10]]
+    assert list(found) == want
+
+
+def test_search_block_copies_no_vector_per_pair():
+    numbers = np.random.default_rng(7)
+    vectors, ids = np.floor(300 * numbers.normal(size=(1024, 64))), np.arange(1024)
+    tracemalloc.start()
+    search_block(vectors, ids, vectors, ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32e6  # the vectors of 256 x 512 pairs would take 67 MB
+
+
 def test_missing_and_shared_ids(spark):
     """Different texts may share a doc_id or have none: each is cut, kept and drawn for itself."""
     passage = "first line\nsecond line\nthird line"
