@@ -43,16 +43,16 @@ def test_outlier_worked_case(spark):
     assert got == sorted([15.0, 15.0, 0.0, 10.0, 20.0, 31.2, 15.0, None], key=lambda v: (v is None, v))
 
 
-def test_medians_are_joined_without_moving_the_rows(spark, sf_mid):
+def test_values_per_room_are_joined_without_moving_the_rows(spark, sf_mid):
     name = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(name)
-    spark.conf.set(name, "16k")  # more than the medians take, less than the history
+    spark.conf.set(name, "16k")  # more than a table of rooms takes, less than the history
     try:
         plan = history.replace_outliers_with_median(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(name, before)
     joins = [line for line in plan.splitlines() if "Join " in line]
-    assert "BroadcastHashJoin" in joins[0], plan
+    assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins), plan
 
 
 def test_comfort_rule_cases(spark):
